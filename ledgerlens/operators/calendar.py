@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+def one_month() -> Column:
+    """A one-month step for ``sequence`` over dates."""
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def month_start(d: str | Column) -> Column:
@@ -28,7 +30,7 @@ def last_date(dated: DataFrame, col: str = "txn_date") -> Column:
 
 def months_between_dates(start: Column, stop: Column) -> Column:
     """Array of the first days of every month from ``start``'s month to ``stop``'s month."""
-    return F.sequence(month_start(start), month_start(stop), ONE_MONTH)
+    return F.sequence(month_start(start), month_start(stop), one_month())
 
 
 def ledger_months(dated: DataFrame, col: str = "txn_date") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.calendar import (
-    ONE_MONTH,
+    one_month,
     last_date,
     ledger_days,
     ledger_months,
@@ -130,7 +130,7 @@ def capacity_by_trailing_mean(txns: DataFrame, days: int = 30) -> DataFrame:
         "seg_start",
         "seg_end",
         "balance",
-        F.explode(F.sequence(month_start("seg_start"), month_start(reach), ONE_MONTH)).alias("m"),
+        F.explode(F.sequence(month_start("seg_start"), month_start(reach), one_month())).alias("m"),
     ).withColumn("month_end", F.last_day("m"))
     lo = F.greatest(F.col("seg_start"), F.date_sub("month_end", days - 1))
     hi = F.least(F.col("seg_end"), F.col("month_end"))
@@ -231,7 +231,7 @@ def _active_months(txns: DataFrame) -> DataFrame:
 def _fill_idle(active: DataFrame) -> DataFrame:
     return active.select(
         "*",
-        F.posexplode(F.sequence("month_start", "covers_to", ONE_MONTH)).alias("offset", "month"),
+        F.posexplode(F.sequence("month_start", "covers_to", one_month())).alias("offset", "month"),
     )
 
 
