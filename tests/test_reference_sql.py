@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.plans.reference_sql import reference_sql
-from tests.compare import duckdb_rows, rows_match
+from tests.compare import duckdb_frame, frames_match, spark_frame
 from tests.conftest import data_dir
 
 SQL = reference_sql()
@@ -21,12 +21,11 @@ SORTED_DESC = {"capacity_by_monthly_peak": "capacity", "capacity_by_monthly_peak
 def test_matches_reference_sql(spark, name, folder):
     source = data_dir(folder)
     df = getattr(jobs, name)(spark, source)
-    got = [tuple(r) for r in df.collect()]
-    cols, want = duckdb_rows(source, SQL[name])
-    assert df.columns == cols
-    rows_match(got, want, ordered=name in ORDERED)
+    got = spark_frame(df)
+    want = duckdb_frame(source, SQL[name])
+    frames_match(got, want, ordered=name in ORDERED)
     if name in SORTED_DESC:
-        values = [r[df.columns.index(SORTED_DESC[name])] for r in got]
-        present = [v for v in values if v is not None]
+        values = got[SORTED_DESC[name]].tolist()
+        present = [v for v in values if v is not None and v == v]
         assert present == sorted(present, reverse=True)
         assert values[: len(present)] == present
