@@ -5,27 +5,23 @@ with one state row per customer emits, in update mode, the customers each micro-
 Addition is order-free, so late rows need no watermark. Every emitted batch is appended with its
 batch id, and the current balances are each customer's row from the latest batch.
 
-``live_balances``: the ledger is read once; the delivery feed streams in. Per transaction id a
-small state holds the version currently counted (who owns it and its signed amount). A newer
-delivery retracts that version and adds the new one as two delta rows, so a correction that moves
-a transaction to another customer leaves the first customer's balance too, and a redelivery
-(same content, later ``received_at``) nets to zero. Current balances are the ledger baseline plus
-all deltas.
+``live_balances``: the ledger is read once into a version lookup (one row per transaction id);
+the delivery feed streams in. A keyed aggregate holds, per delivered transaction id, its newest
+version (owner and signed amount) in Spark's state store, and each micro-batch appends the ids it
+touched. Current balances replace each ledger row by its id's newest delivered version (so a
+correction that moves a transaction to another customer leaves the first customer's balance
+too, and a redelivery changes nothing) and sum per customer.
 
 Both restart from their checkpoints without loss or double counting: the state store and the
-source offsets are checkpointed, the file sink is exactly-once, and re-run batches of the
-foreachBatch sink are recognised by their batch id.
+source offsets are checkpointed, and a batch re-run after a failure appends identical rows under
+the same batch id, which the readers treat as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions import normalized_type, signed_amount
 from ledgerlens.operators.ledger import prepare
@@ -113,86 +109,30 @@ def streaming_balances_job(spark: SparkSession, source: str) -> DataFrame:
 
 # live balances --------------------------------------------------------------------------------
 
-_DELTA_SCHEMA = "customer_id long, delta long, rows long"
-_VERSION_SCHEMA = "received_us long, customer_id long, signed long, counted boolean"
-
-
-def _versions(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Apply the newest delivery of one transaction id against the version it replaces."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["received_us"].idxmax()]
-    if state.exists:
-        seen_us, old_customer, old_signed, counted = state.get
-        if newest["received_us"] <= seen_us:
-            return
-    else:
-        counted = bool(newest["in_ledger"])
-        old_customer = newest["ledger_customer"] if counted else None
-        old_signed = newest["ledger_signed"] if counted else None
-    out = []
-    if counted:
-        out.append((int(old_customer), -_amount(old_signed), -1))
-    new_signed = newest["signed"]
-    out.append((int(newest["customer_id"]), _amount(new_signed), 1))
-    state.update(
-        (
-            int(newest["received_us"]),
-            int(newest["customer_id"]),
-            None if pd.isna(new_signed) else int(new_signed),
-            True,
-        )
-    )
-    yield pd.DataFrame(out, columns=["customer_id", "delta", "rows"])
-
-
-def _amount(v) -> int:
-    return 0 if v is None or pd.isna(v) else int(v)
-
 
 def ledger_versions(ledger: DataFrame) -> DataFrame:
     """One row per ledger ``txn_id`` (copies collapse) with its owner and signed amount."""
-    return (
-        prepare(ledger)
-        .dropDuplicates(["txn_id"])
-        .select(
-            "txn_id",
-            F.col("customer_id").alias("ledger_customer"),
-            F.col("signed").alias("ledger_signed"),
-            F.lit(True).alias("in_ledger"),
-        )
-    )
-
-
-def ledger_baseline(ledger: DataFrame) -> DataFrame:
-    """Per customer of the de-duplicated ledger: signed total (NULLs as 0) and row count."""
-    versions = ledger_versions(ledger)
-    return versions.groupBy(F.col("ledger_customer").alias("customer_id")).agg(
-        F.sum(F.coalesce(F.col("ledger_signed"), F.lit(0))).alias("delta"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    return prepare(ledger).dropDuplicates(["txn_id"]).select("txn_id", "customer_id", "signed")
 
 
-def feed_deltas(feed_stream: DataFrame, versions: DataFrame) -> DataFrame:
-    """Balance deltas of a feed stream against the counted version of each transaction id.
+def latest_versions(feed_stream: DataFrame) -> DataFrame:
+    """Per transaction id, the newest delivered version: owner and signed amount.
 
-    Copies and redeliveries need no de-duplication state of their own: a delivery not newer
-    than the version already counted is ignored by the per-id state.
+    A keyed streaming aggregate whose state (one row per delivered id, in Spark's state store)
+    holds ``max_by`` over ``received_at``; copies and redeliveries collapse into it, and a late
+    delivery older than the one already held changes nothing.
     """
     feed = feed_stream.select(
         "txn_id",
         "customer_id",
         normalized_type().alias("txn_type"),
         "txn_amount",
-        F.unix_micros("received_at").alias("received_us"),
+        "received_at",
     ).withColumn("signed", signed_amount("strict"))
-    joined = feed.join(versions, "txn_id", "left").withColumn(
-        "in_ledger", F.coalesce(F.col("in_ledger"), F.lit(False))
-    )
-    return joined.groupBy("txn_id").applyInPandasWithState(
-        _versions, _DELTA_SCHEMA, _VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return feed.groupBy("txn_id").agg(
+        F.max_by(F.struct("customer_id", "signed"), "received_at").alias("v"),
+        F.max("received_at").alias("received_at"),
+    ).select("txn_id", "v.customer_id", "v.signed", "received_at")
 
 
 def start_live_balances(
@@ -204,45 +144,55 @@ def start_live_balances(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start applying the feed under ``feed_dir`` to the ledger; state lives in ``run_dir``.
+    """Start applying the feed under ``feed_dir``; output and checkpoint live in ``run_dir``.
 
-    On the first start the ledger's per-customer baseline and its version lookup are written to
-    ``run_dir`` once; a restart reuses them.
+    On the first start the ledger's version lookup (one row per id) is written to ``run_dir``
+    once, so every later read of the balances sees the same ledger; a restart reuses it. Each
+    micro-batch appends the ids whose newest version it touched, tagged with ``batch_id``.
     """
-    base_path, lookup_path = f"{run_dir}/baseline", f"{run_dir}/versions"
+    lookup_path = f"{run_dir}/ledger_versions"
     if not _exists(spark, lookup_path):
-        ledger_df = scan_transactions(spark, ledger)
-        ledger_versions(ledger_df).write.mode("errorifexists").parquet(lookup_path)
-        ledger_baseline(ledger_df).write.mode("errorifexists").parquet(base_path)
-    versions = spark.read.parquet(lookup_path)
+        ledger_versions(scan_transactions(spark, ledger)).write.mode("errorifexists").parquet(
+            lookup_path
+        )
     reader = spark.readStream.schema(FEED_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deltas = feed_deltas(reader.parquet(feed_dir), versions)
+    versions_path = f"{run_dir}/feed_versions"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(versions_path)
+
     writer = (
-        deltas.writeStream.format("parquet")
-        .option("path", f"{run_dir}/deltas")
+        latest_versions(reader.parquet(feed_dir))
+        .writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def live_balance_view(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Current balances: ledger baseline plus every committed delta, per customer that still
-    owns at least one transaction."""
-    base = spark.read.parquet(f"{run_dir}/baseline")
-    parts = [base]
-    if _exists(spark, f"{run_dir}/deltas/_spark_metadata"):
-        parts.append(spark.read.schema(_DELTA_SCHEMA).parquet(f"{run_dir}/deltas"))
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
-    totals = both.groupBy("customer_id").agg(F.sum("delta").alias("s"), F.sum("rows").alias("n"))
-    return totals.where(F.col("n") > 0).select(*_balance_columns(F.col("s")))
+    """Current balances of the merged ledger: every id's newest feed version replaces its ledger
+    row (also moving it to another customer); one row per customer owning a transaction.
+
+    The newest version of an id is the one from its latest batch, since the streaming state only
+    ever moves forward; a re-run batch repeats identical rows under the same batch id.
+    """
+    ledger = spark.read.parquet(f"{run_dir}/ledger_versions")
+    merged = ledger
+    versions_path = f"{run_dir}/feed_versions"
+    if _exists(spark, versions_path):
+        emitted = spark.read.parquet(versions_path)
+        newest = emitted.groupBy("txn_id").agg(
+            F.max_by(F.struct("customer_id", "signed"), "batch_id").alias("v")
+        ).select("txn_id", "v.customer_id", "v.signed")
+        merged = ledger.join(newest, "txn_id", "left_anti").unionByName(newest)
+    sums = merged.groupBy("customer_id").agg(F.sum("signed").alias("s"))
+    return sums.select(*_balance_columns(F.coalesce(F.col("s"), F.lit(0))))
 
 
 def live_balances_job(spark: SparkSession, source: str) -> DataFrame:
