@@ -139,3 +139,45 @@ def exact_mean(c: str | Column) -> Column:
     """Mean as one double division of an exact (decimal) sum by the count; NULL if empty."""
     c = F.col(c) if isinstance(c, str) else c
     return F.try_divide(F.sum(c.cast("decimal(38,0)")).cast("double"), F.count(c))
+
+
+def ordered_peaks(ledger: DataFrame, *group: str) -> DataFrame:
+    """Per customer and ``group``, the maximum of the running sum of ``signed`` after each row in
+    ``(txn_date, txn_id)`` order (NULLs skipped, as in :func:`ordered_running`).
+
+    Only customer-day tables are joined: each day first reduces its rows to the largest in-day
+    prefix (over all rows, and over rows where something non-NULL was summed), then adds the
+    totals of the earlier days of its group. The result has one row per customer and group.
+    """
+    in_day = (
+        Window.partitionBy(*DAY_KEYS)
+        .orderBy("txn_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    prefixes = with_day_keys(ledger).select(
+        *DAY_KEYS,
+        "signed",
+        F.sum("signed").over(in_day).alias("in_sum"),
+    )
+    day_peaks = prefixes.groupBy(*DAY_KEYS).agg(
+        F.sum("signed").alias("day_sum"),
+        F.count("signed").alias("day_n"),
+        F.max(F.coalesce(F.col("in_sum"), F.lit(0))).alias("max_any"),
+        F.max("in_sum").alias("max_summed"),
+    ).withColumn("txn_date", F.when(~F.col("undated"), F.col("day_key")))
+    group_exprs = {g: _DATE_PARTS[g](F.col("txn_date")) for g in group}
+    earlier = (
+        Window.partitionBy("customer_id", *group)
+        .orderBy("txn_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    days = day_peaks.withColumns(group_exprs).withColumns(
+        {
+            "prev_sum": F.sum("day_sum").over(earlier),
+            "prev_n": F.sum("day_n").over(earlier),
+        }
+    )
+    peak = F.when(
+        F.coalesce(F.col("prev_n"), F.lit(0)) > 0, F.col("prev_sum") + F.col("max_any")
+    ).otherwise(F.col("max_summed"))
+    return days.groupBy("customer_id", *group).agg(F.max(peak).alias("peak"))

@@ -20,8 +20,7 @@ from ledgerlens.operators.calendar import (
     ledger_months,
     month_start,
 )
-from ledgerlens.operators.ledger import prepare
-from ledgerlens.plans.balances import month_to_date_flow
+from ledgerlens.operators.ledger import ordered_peaks, prepare
 
 _UPTO = (Window.unboundedPreceding, Window.currentRow)
 
@@ -152,8 +151,7 @@ def capacity_by_monthly_peak(txns: DataFrame, by_year: bool = False) -> DataFram
     """Per month number (or calendar month with ``by_year``), the sum over customers of their
     peak month-to-date flow, negative peaks included, largest capacity first."""
     group = ["year", "month_id"] if by_year else ["month_id"]
-    flows = month_to_date_flow(txns, by_year=by_year)
-    peaks = flows.groupBy("customer_id", *group).agg(F.max("running_flow").alias("peak"))
+    peaks = ordered_peaks(prepare(txns), *group)
     return (
         peaks.groupBy(*group)
         .agg(F.sum("peak").alias("capacity"))
