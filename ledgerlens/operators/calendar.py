@@ -18,11 +18,6 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(F.col(d) if isinstance(d, str) else d, "month")
 
 
-def first_date(dated: DataFrame, col: str = "txn_date") -> Column:
-    """The earliest value of ``col``, as a scalar subquery."""
-    return dated.select(F.min(col)).scalar()
-
-
 def last_date(dated: DataFrame, col: str = "txn_date") -> Column:
     """The latest value of ``col``, as a scalar subquery."""
     return dated.select(F.max(col)).scalar()

@@ -26,6 +26,13 @@ DAY_KEYS = ["customer_id", "undated", "day_key"]
 _PLACEHOLDER_DAY = dt.date(1970, 1, 1)
 
 
+# Date parts an ordering may restart on.
+_DATE_PARTS = {
+    "month_id": F.month,
+    "year": F.year,
+}
+
+
 def prepare(txns: DataFrame, rule: str | None = "strict") -> DataFrame:
     """Ledger rows with the normalized type and, unless ``rule`` is None, a ``signed`` amount."""
     df = txns.select(
@@ -63,10 +70,6 @@ def customer_days(ledger: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def by_customer(*order: str | Column) -> Window:
-    return Window.partitionBy("customer_id").orderBy(*order)
-
-
 def running(order: str | Column = "txn_date", *partition: str) -> Window:
     """Rows from the start of the partition through the current row."""
     return (
@@ -129,12 +132,6 @@ def ordered_running(ledger: DataFrame, *group: str) -> DataFrame:
     return rows.withColumns({"run_n": n, "run_sum": F.when(n > 0, total)})
 
 
-_DATE_PARTS = {
-    "month_id": F.month,
-    "year": F.year,
-}
-
-
 def exact_mean(c: str | Column) -> Column:
     """Mean as one double division of an exact (decimal) sum by the count; NULL if empty."""
     c = F.col(c) if isinstance(c, str) else c
