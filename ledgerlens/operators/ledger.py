@@ -95,41 +95,74 @@ def rows_with_day_values(ledger: DataFrame, day_values: DataFrame, *value_cols:
     return joined.select(*ROW_COLUMNS, *calendar_columns(), *value_cols)
 
 
-def ordered_running(ledger: DataFrame, *group: str) -> DataFrame:
-    """Running sum and count of ``signed`` after each row, in ``(txn_date, txn_id)`` order.
+# Width of the txn_id ranges that split one customer-day for order-dependent running values.
+# Ranges are contiguous in (txn_date, txn_id) order, so a busy customer's day is spread over
+# several window partitions; an ordinary customer-day fits in one range.
+CHUNK_IDS = 1 << 20
 
-    The order restarts for each value of ``group`` (columns derived from the date, such as
-    ``month_id``). Two levels keep a busy customer from becoming one task: the customer-day
-    table gives each day the totals of the earlier days of its group, then a window partitioned
-    by ``(customer, day)`` and ordered by ``txn_id`` adds the day's own rows. Identical repeated
-    rows get consecutive values in either order.
+CHUNK_KEYS = [*DAY_KEYS, "chunk"]
 
-    Returns the ledger rows plus ``run_sum`` (NULL while every summed amount is NULL) and
-    ``run_n`` (the number of non-NULL signed amounts so far).
+
+def with_chunk_keys(df: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
+    return with_day_keys(df).withColumn("chunk", F.expr(f"txn_id div {int(chunk_ids)}"))
+
+
+def chunk_offsets(chunks: DataFrame, *group: str) -> DataFrame:
+    """Totals of everything before each customer-day-range in ``(txn_date, txn_id)`` order.
+
+    ``chunks`` has one row per range (``CHUNK_KEYS``) with ``c_sum`` and ``c_n``. One window per
+    customer (and ``group``) over that table, ordered by date and range, gives each range the
+    totals of the earlier ones; the table holds a row per day for an ordinary customer and only
+    as many rows per day as a busy customer has ranges, never raw rows.
+    Adds ``txn_date``, the ``group`` columns, ``prev_sum`` (0 when nothing was summed) and
+    ``prev_n``.
     """
-    group_exprs = {g: _DATE_PARTS[g](F.col("txn_date")) for g in group}
-    days = customer_days(ledger).withColumns(group_exprs)
+    dated = chunks.withColumn("txn_date", F.when(~F.col("undated"), F.col("day_key")))
+    dated = dated.withColumns({g: _DATE_PARTS[g](F.col("txn_date")) for g in group})
     earlier = (
         Window.partitionBy("customer_id", *group)
-        .orderBy("txn_date")
+        .orderBy("txn_date", "chunk")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = days.select(
-        *DAY_KEYS,
-        F.sum("day_sum").over(earlier).alias("prev_sum"),
-        F.sum("day_n").over(earlier).alias("prev_n"),
+    zero = F.lit(0)
+    return dated.withColumns(
+        {
+            "prev_sum": F.coalesce(F.sum("c_sum").over(earlier), zero),
+            "prev_n": F.coalesce(F.sum("c_n").over(earlier), zero),
+        }
     )
-    rows = with_day_keys(ledger).join(offsets, DAY_KEYS)
-    in_day = (
-        Window.partitionBy(*DAY_KEYS)
+
+
+def _in_range() -> Window:
+    return (
+        Window.partitionBy(*CHUNK_KEYS)
         .orderBy("txn_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    n = F.coalesce(F.col("prev_n"), F.lit(0)) + F.count("signed").over(in_day)
-    total = F.coalesce(F.col("prev_sum"), F.lit(0)) + F.coalesce(
-        F.sum("signed").over(in_day), F.lit(0)
+
+
+def ordered_running(ledger: DataFrame, *group: str, chunk_ids: int = CHUNK_IDS) -> DataFrame:
+    """Running sum and count of ``signed`` after each row, in ``(txn_date, txn_id)`` order.
+
+    The order restarts for each value of ``group`` (columns derived from the date, such as
+    ``month_id``). No window holds all of one customer's rows: each customer-day is split into
+    ranges of ``chunk_ids`` transaction ids, every range gets the totals of what precedes it
+    from :func:`chunk_offsets`, and a window per range ordered by ``txn_id`` adds its own rows.
+    Identical repeated rows get consecutive values in either order.
+
+    Returns the ledger rows plus ``run_sum`` (NULL while every summed amount is NULL) and
+    ``run_n`` (the number of non-NULL signed amounts so far).
+    """
+    rows = with_chunk_keys(ledger, chunk_ids)
+    chunks = rows.groupBy(*CHUNK_KEYS).agg(
+        F.sum("signed").alias("c_sum"), F.count("signed").alias("c_n")
     )
-    return rows.withColumns({"run_n": n, "run_sum": F.when(n > 0, total)})
+    offsets = chunk_offsets(chunks, *group).select(*CHUNK_KEYS, "prev_sum", "prev_n")
+    joined = rows.join(offsets, CHUNK_KEYS)
+    w = _in_range()
+    n = F.col("prev_n") + F.count("signed").over(w)
+    total = F.col("prev_sum") + F.coalesce(F.sum("signed").over(w), F.lit(0))
+    return joined.withColumns({"run_n": n, "run_sum": F.when(n > 0, total)})
 
 
 def exact_mean(c: str | Column) -> Column:
@@ -138,43 +171,25 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(c.cast("decimal(38,0)")).cast("double"), F.count(c))
 
 
-def ordered_peaks(ledger: DataFrame, *group: str) -> DataFrame:
+def ordered_peaks(ledger: DataFrame, *group: str, chunk_ids: int = CHUNK_IDS) -> DataFrame:
     """Per customer and ``group``, the maximum of the running sum of ``signed`` after each row in
     ``(txn_date, txn_id)`` order (NULLs skipped, as in :func:`ordered_running`).
 
-    Only customer-day tables are joined: each day first reduces its rows to the largest in-day
-    prefix (over all rows, and over rows where something non-NULL was summed), then adds the
-    totals of the earlier days of its group. The result has one row per customer and group.
+    Rows are never joined: each customer-day-range first reduces its rows to the largest
+    prefix within the range (over all rows, and over rows where something non-NULL was summed),
+    then adds the totals of what precedes the range. One row per customer and group.
     """
-    in_day = (
-        Window.partitionBy(*DAY_KEYS)
-        .orderBy("txn_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    prefixes = with_day_keys(ledger).select(
-        *DAY_KEYS,
-        "signed",
-        F.sum("signed").over(in_day).alias("in_sum"),
+    prefixes = with_chunk_keys(ledger, chunk_ids).select(
+        *CHUNK_KEYS, "signed", F.sum("signed").over(_in_range()).alias("in_sum")
     )
-    day_peaks = prefixes.groupBy(*DAY_KEYS).agg(
-        F.sum("signed").alias("day_sum"),
-        F.count("signed").alias("day_n"),
+    chunks = prefixes.groupBy(*CHUNK_KEYS).agg(
+        F.sum("signed").alias("c_sum"),
+        F.count("signed").alias("c_n"),
         F.max(F.coalesce(F.col("in_sum"), F.lit(0))).alias("max_any"),
         F.max("in_sum").alias("max_summed"),
-    ).withColumn("txn_date", F.when(~F.col("undated"), F.col("day_key")))
-    group_exprs = {g: _DATE_PARTS[g](F.col("txn_date")) for g in group}
-    earlier = (
-        Window.partitionBy("customer_id", *group)
-        .orderBy("txn_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    days = day_peaks.withColumns(group_exprs).withColumns(
-        {
-            "prev_sum": F.sum("day_sum").over(earlier),
-            "prev_n": F.sum("day_n").over(earlier),
-        }
+    ranges = chunk_offsets(chunks, *group)
+    peak = F.when(F.col("prev_n") > 0, F.col("prev_sum") + F.col("max_any")).otherwise(
+        F.col("max_summed")
     )
-    peak = F.when(
-        F.coalesce(F.col("prev_n"), F.lit(0)) > 0, F.col("prev_sum") + F.col("max_any")
-    ).otherwise(F.col("max_summed"))
-    return days.groupBy("customer_id", *group).agg(F.max(peak).alias("peak"))
+    return ranges.groupBy("customer_id", *group).agg(F.max(peak).alias("peak"))
