@@ -269,6 +269,10 @@ def monthly_customer_statement(spark: SparkSession, source: str) -> DataFrame:
     return capacity.monthly_customer_statement(_ledger(spark, source))
 
 
+def overdraft_days(spark: SparkSession, source: str) -> DataFrame:
+    return capacity.overdraft_days(_ledger(spark, source))
+
+
 # Streaming ----------------------------------------------------------------------------------
 
 def streaming_balances(spark: SparkSession, source: str) -> DataFrame:

@@ -147,6 +147,31 @@ def capacity_by_trailing_mean(txns: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def overdraft_days(txns: DataFrame) -> DataFrame:
+    """Per customer and month of their calendar (first dated month to the ledger's last month):
+    the number of days whose end-of-day balance is below zero, and the lowest end-of-day balance.
+
+    Days before the customer's first row are not in the calendar. Each constant balance segment
+    adds its overlap with every month it touches, so the work is proportional to customer-days
+    plus customer-months, not to a customers x days grid.
+    """
+    seg = _segments(_dated(txns))
+    months = seg.select(
+        "customer_id",
+        "seg_start",
+        "seg_end",
+        "balance",
+        F.explode(F.sequence(month_start("seg_start"), month_start("seg_end"), one_month())).alias("m"),
+    )
+    lo = F.greatest(F.col("seg_start"), F.col("m"))
+    hi = F.least(F.col("seg_end"), F.last_day("m"))
+    days = F.datediff(hi, lo) + 1
+    return months.groupBy("customer_id", F.last_day("m").alias("month_end")).agg(
+        F.sum(F.when(F.col("balance") < 0, days).otherwise(0)).cast("bigint").alias("overdraft_days"),
+        F.min("balance").alias("lowest_balance"),
+    )
+
+
 def capacity_by_monthly_peak(txns: DataFrame, by_year: bool = False) -> DataFrame:
     """Per month number (or calendar month with ``by_year``), the sum over customers of their
     peak month-to-date flow, negative peaks included, largest capacity first."""
@@ -289,5 +314,6 @@ __all__ = [
     "closing_balances",
     "monthly_customer_statement",
     "next_month_balance",
+    "overdraft_days",
     "trailing_mean_balance",
 ]

@@ -265,3 +265,14 @@ def test_properties_on_fixture(txns):
     for r in flows.monthly_net_flow(txns).collect():
         monthly[r.customer_id] = monthly.get(r.customer_id, 0) + r.net_flow
     assert last == life == monthly
+
+
+def test_overdraft_days(txns):
+    df = capacity.overdraft_days(txns)
+    c3 = {r.month_end: (r.overdraft_days, r.lowest_balance) for r in df.where("customer_id = 3").collect()}
+    assert c3[dt.date(2020, 1, 31)] == (17, -100)
+    assert c3[dt.date(2020, 2, 29)] == (29, -150)
+    assert c3[dt.date(2021, 1, 31)] == (31, -150)
+    c2 = {r.month_end: (r.overdraft_days, r.lowest_balance) for r in df.where("customer_id = 2").collect()}
+    assert c2[dt.date(2020, 1, 31)] == (0, 0)
+    assert sum(r.overdraft_days for r in df.where("customer_id = 1").collect()) == 0
