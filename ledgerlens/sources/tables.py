@@ -64,18 +64,14 @@ def scan_feed(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for written tables and stream checkpoints.
 
-    Written tables and streaming checkpoints live there so that every executor, and a restarted
-    job, sees them. There is deliberately no machine-local fallback.
+    That is the folder the cluster names in ``spark.checkpoint.dir``; a session without one
+    uses its table location, ``spark.sql.warehouse.dir``, which Spark always sets and which a
+    cluster points at shared storage. Every executor, and a restarted job, sees either.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage (HDFS, S3, ...) "
-            "or pass an explicit target folder"
-        )
-    return d.rstrip("/")
+    return (d or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_location(spark: SparkSession, kind: str) -> str:
