@@ -99,17 +99,31 @@ def _segments(dated: DataFrame) -> DataFrame:
 def trailing_mean_balance(txns: DataFrame, days: int = 30) -> DataFrame:
     """For each customer-day from their first dated row to the end of the ledger's last month,
     the sum of the last ``days`` end-of-day balances (that day included, earlier days 0) / days.
+
+    The trailing sum is ``P(d) - P(d - days)`` for the running total ``P`` of daily balances.
+    ``P`` is known in closed form inside each constant balance segment (the total before the
+    segment plus ``balance x days into it``), so the dense days need only an O(1) ``lag``.
     """
-    daily = _segments(_dated(txns)).select(
+    seg = _segments(_dated(txns))
+    w = Window.partitionBy("customer_id").orderBy("seg_start")
+    seg_total = F.col("balance") * (F.datediff("seg_end", "seg_start") + 1)
+    before = F.coalesce(F.sum(seg_total).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    daily = seg.withColumn("before", before).select(
         "customer_id",
-        F.explode(F.sequence("seg_start", "seg_end")).alias("balance_date"),
+        "seg_start",
         "balance",
+        "before",
+        F.explode(F.sequence("seg_start", "seg_end")).alias("balance_date"),
     )
-    w = Window.partitionBy("customer_id").orderBy("balance_date").rowsBetween(1 - days, 0)
+    total = F.col("before") + F.col("balance") * (F.datediff("balance_date", "seg_start") + 1)
+    daily = daily.select("customer_id", "balance_date", total.alias("p"))
+    # Days are consecutive from the customer's first row, so ``days`` rows back is ``days`` days
+    # back; before the first row the running total is 0.
+    ago = F.lag("p", days, 0).over(Window.partitionBy("customer_id").orderBy("balance_date"))
     return daily.select(
         "customer_id",
         "balance_date",
-        (F.sum("balance").over(w).cast("double") / F.lit(days)).alias("avg_balance"),
+        ((F.col("p") - ago).cast("double") / F.lit(days)).alias("avg_balance"),
     )
 
 
