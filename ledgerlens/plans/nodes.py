@@ -155,41 +155,80 @@ def approx_allocation_day_percentiles(
     )
 
 
-def mean_node_stay_days(nodes: DataFrame) -> DataFrame:
+def mean_node_stay_days(nodes: DataFrame, bucket: str = "month") -> DataFrame:
     """Mean days a customer stays before moving to a different node.
 
     A stay is a maximal run of a customer's allocations, ordered by start date, on one
     non-NULL ``(region_id, node_id)``; a row with a NULL region or node is a stay by itself, and
     identical repeated rows fall in one stay. Stays that contain an open or NULL end are dropped;
-    a stay lasts from its first start to its last end. Runs are found with a ``lag`` change flag
-    and a running sum of it, on one window spec so Spark sorts once.
+    a stay lasts from its first start to its last end.
+
+    No window holds all of one customer's rows. Rows are split into ``(customer, bucket)``
+    groups by the ``bucket`` (``"month"`` or ``"day"``) of their start date; within a group a
+    ``lag`` finds stay starts, the group's first row looking back at the previous group's last
+    row through a per-group summary. Stay fragments strictly inside a group are complete; only
+    the first and last fragment of each group are stitched across groups, by a window per
+    customer over at most two rows per group.
     """
-    rows = nodes.where(F.col("start_date").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "region_id", "node_id")
-    cols = ["region_id", "node_id", "start_date", "end_date"]
-    prev = {c: F.lag(c).over(w) for c in cols}
-    first = F.row_number().over(w) == 1
-    repeat = F.lit(True)
+    cols = ["start_date", "end_date", "region_id", "node_id"]
+    order = [F.col(c).asc_nulls_first() for c in cols]
+    rows = nodes.where(F.col("start_date").isNotNull()).withColumn(
+        "bucket", F.trunc("start_date", "month") if bucket == "month" else F.col("start_date")
+    )
+    in_group = Window.partitionBy("customer_id", "bucket").orderBy(*order)
+    last_rows = rows.groupBy("customer_id", "bucket").agg(
+        F.max_by(F.struct(*cols), F.struct(*cols)).alias("last")
+    )
+    last_rows = last_rows.select(
+        "customer_id",
+        "bucket",
+        F.lag("last").over(Window.partitionBy("customer_id").orderBy("bucket")).alias("before"),
+    )
+    rows = rows.join(last_rows, ["customer_id", "bucket"])
+    first = F.row_number().over(in_group) == 1
+    prev = {c: F.when(first, F.col("before")[c]).otherwise(F.lag(c).over(in_group)) for c in cols}
+    has_prev = ~first | F.col("before").isNotNull()
+    repeat = has_prev
     for c in cols:
         repeat = repeat & F.col(c).eqNullSafe(prev[c])
     same_place = (
-        F.col("region_id").isNotNull()
+        has_prev
+        & F.col("region_id").isNotNull()
         & F.col("node_id").isNotNull()
         & (F.col("region_id") == prev["region_id"])
         & (F.col("node_id") == prev["node_id"])
     )
-    starts = F.when(first, 1).when(repeat, 0).when(same_place, 0).otherwise(1)
-    flagged = rows.withColumn("starts", starts)
-    stays = flagged.withColumn(
-        "stay", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    flagged = rows.withColumn("starts", F.when(repeat | same_place, 0).otherwise(1))
+    # Fragment 0 of a group continues the previous group's last stay; fragment k >= 1 starts one.
+    flagged = flagged.withColumn(
+        "fragment", F.sum("starts").over(in_group.rowsBetween(Window.unboundedPreceding, 0))
     )
     end = F.col("end_date")
-    per_stay = stays.groupBy("customer_id", "stay").agg(
+    fragments = flagged.groupBy("customer_id", "bucket", "fragment").agg(
         F.min("start_date").alias("first_start"),
         F.max(end).alias("last_end"),
         F.max(F.when(end.isNull() | (end == F.lit(OPEN_END)), 1).otherwise(0)).alias("open"),
     )
+    last_fragment = F.max("fragment").over(Window.partitionBy("customer_id", "bucket"))
+    fragments = fragments.withColumn("is_last", F.col("fragment") == last_fragment)
+    inner = fragments.where((F.col("fragment") > 0) & ~F.col("is_last"))
+    edges = fragments.where((F.col("fragment") == 0) | F.col("is_last"))
+    stitch = Window.partitionBy("customer_id").orderBy("bucket", "fragment")
+    edges = edges.withColumn(
+        "stay",
+        F.sum(F.when(F.col("fragment") > 0, 1).otherwise(0)).over(
+            stitch.rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    stitched = edges.groupBy("customer_id", "stay").agg(
+        F.min("first_start").alias("first_start"),
+        F.max("last_end").alias("last_end"),
+        F.max("open").alias("open"),
+    )
+    stays = inner.select("first_start", "last_end", "open").unionByName(
+        stitched.select("first_start", "last_end", "open")
+    )
     days = F.datediff("last_end", "first_start")
-    return per_stay.where(F.col("open") == 0).agg(
+    return stays.where(F.col("open") == 0).agg(
         F.try_divide(F.sum(days).cast("double"), F.count(days)).alias("avg_days")
     )

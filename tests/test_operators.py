@@ -38,3 +38,13 @@ def test_ordered_peaks_independent_of_range_width(ledger, group):
     wide = _peaks(ordered_peaks(ledger, *group), group)
     for width in (1, 3):
         assert _peaks(ordered_peaks(ledger, *group, chunk_ids=width), group) == wide
+
+
+def test_stays_independent_of_bucket(spark):
+    from ledgerlens.plans.nodes import mean_node_stay_days
+    from ledgerlens.sources.tables import scan_nodes
+
+    n = scan_nodes(spark, data_dir("odd"))
+    by_month = mean_node_stay_days(n).collect()[0].avg_days
+    by_day = mean_node_stay_days(n, bucket="day").collect()[0].avg_days
+    assert by_month == pytest.approx(by_day, rel=1e-12)
