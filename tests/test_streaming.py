@@ -83,3 +83,18 @@ def test_live_balances_restart_and_redelivery(spark, tmp_path):
     _move(spark, staged[0], str(watched), "f_again")
     stream.start_live_balances(spark, SMALL, str(watched), run, file_glob="f*.parquet").awaitTermination()
     assert _as_dict(stream.live_balance_view(spark, run)) == expected
+
+
+def test_live_balances_any_file_order(spark, tmp_path):
+    ledger = scan_transactions(spark, SMALL)
+    feed = scan_feed(spark, SMALL)
+    staged = _split(feed, str(tmp_path / "staged"), 3, seed=2, ordered_by="received_at")
+    watched = tmp_path / "feed"
+    watched.mkdir()
+    run = str(tmp_path / "run")
+    # Newest deliveries first, one file per micro-batch.
+    for i, p in enumerate(reversed(staged)):
+        _move(spark, p, str(watched), f"f{i}")
+        stream.start_live_balances(spark, SMALL, str(watched), run, file_glob="f*.parquet").awaitTermination()
+    expected = _as_dict(stream.balances_of(merge_feed(ledger, feed)))
+    assert _as_dict(stream.live_balance_view(spark, run)) == expected
