@@ -97,6 +97,14 @@ def mean_node_stay_days(spark: SparkSession, source: str) -> DataFrame:
     return nodes.mean_node_stay_days(_nodes(spark, source))
 
 
+def customer_region_history(spark: SparkSession, source: str) -> DataFrame:
+    return nodes.customer_region_history(*_both(spark, source))
+
+
+def node_occupancy_by_day(spark: SparkSession, source: str) -> DataFrame:
+    return nodes.node_occupancy_by_day(_nodes(spark, source))
+
+
 # Activity -----------------------------------------------------------------------------------
 
 def txn_type_totals(spark: SparkSession, source: str) -> DataFrame:

@@ -232,3 +232,109 @@ def mean_node_stay_days(nodes: DataFrame, bucket: str = "month") -> DataFrame:
     return stays.where(F.col("open") == 0).agg(
         F.try_divide(F.sum(days).cast("double"), F.count(days)).alias("avg_days")
     )
+
+
+def customer_region_history(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per customer, each region they were allocated to and when.
+
+    ``first_day`` is the earliest start date in the region. ``is_current`` tells whether the
+    customer still holds an open allocation there; ``last_day`` is the latest closed end date,
+    NULL while the region is current. ``allocation_count`` counts allocation rows, repeated rows
+    included, and ``region_count`` is the number of regions the customer has been in, so a
+    customer who moved has more than one row. Rows with a NULL region are left out; a region
+    missing from ``regions`` keeps a NULL name.
+
+    The per-(customer, region) aggregate combines map-side, so a customer with a long history
+    reaches the shuffle as one partial row per task; the per-customer count then runs over at
+    most one row per region.
+    """
+    end = F.col("end_date")
+    is_open = end == F.lit(OPEN_END)
+    per_region = (
+        nodes.where(F.col("region_id").isNotNull())
+        .groupBy("customer_id", "region_id")
+        .agg(
+            F.min("start_date").alias("first_day"),
+            F.max(F.when(~is_open, end)).alias("last_closed"),
+            F.coalesce(F.bool_or(is_open), F.lit(False)).alias("is_current"),
+            F.count(F.lit(1)).alias("allocation_count"),
+        )
+    )
+    named = per_region.join(regions.select("region_id", "region_name"), "region_id", "left")
+    return named.select(
+        "customer_id",
+        "region_id",
+        "region_name",
+        "first_day",
+        F.when(~F.col("is_current"), F.col("last_closed")).alias("last_day"),
+        "is_current",
+        "allocation_count",
+        F.count(F.lit(1)).over(Window.partitionBy("customer_id")).alias("region_count"),
+    )
+
+
+def node_occupancy_by_day(nodes: DataFrame) -> DataFrame:
+    """Distinct customers held by each ``(region_id, node_id)`` on each day.
+
+    Days run from the earliest start date to the latest known date (the greatest start or
+    closed end date); an open allocation holds its customer through that last day. Rows with a
+    NULL region, node, start or end, or ending before they start, are left out. Repeated rows
+    and overlapping allocations of one customer on one node count that customer once.
+
+    Intervals are never expanded into days. Each allocation becomes a +1 on its start day and a
+    -1 on the day after its end; these are summed per (customer, node, day), which spreads a
+    busy customer over one key per day. A running sum of those deltas per (customer, node)
+    gives how many of the customer's allocations cover each event day, a window whose size is
+    bounded by the days in the span rather than by the customer's row count. Where coverage
+    turns positive or back to zero the customer arrives or leaves; arrivals and departures are
+    summed per node and day, and a running sum over the node's calendar gives the count.
+    """
+    end = F.col("end_date")
+    known = nodes.where(
+        F.col("region_id").isNotNull()
+        & F.col("node_id").isNotNull()
+        & F.col("start_date").isNotNull()
+        & end.isNotNull()
+        & (end >= F.col("start_date"))
+    )
+    bounds = known.select(
+        F.struct(
+            F.min("start_date").alias("lo"),
+            F.greatest(F.max("start_date"), F.max(F.when(end != F.lit(OPEN_END), end))).alias("hi"),
+        )
+    ).scalar()
+    place = ["region_id", "node_id"]
+    holder = ["customer_id", *place]
+    leave = F.when(end != F.lit(OPEN_END), F.date_add(end, 1))
+    events = known.select(
+        *holder,
+        F.inline(
+            F.array(
+                F.struct(F.col("start_date").alias("day"), F.lit(1).alias("delta")),
+                F.struct(leave.alias("day"), F.lit(-1).alias("delta")),
+            )
+        ),
+    ).where(F.col("day").isNotNull())
+    per_day = events.groupBy(*holder, "day").agg(F.sum("delta").alias("delta"))
+    by_day = Window.partitionBy(*holder).orderBy("day")
+    present = (
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)) > 0
+    ).cast("int")
+    turns = per_day.withColumn("present", present).withColumn(
+        "change", F.col("present") - F.lag("present", 1, 0).over(by_day)
+    )
+    changes = (
+        turns.where(F.col("change") != 0)
+        .groupBy(*place, "day")
+        .agg(F.sum("change").alias("change"))
+    )
+    calendar = known.select(*place).distinct().select(
+        *place, F.explode(F.sequence(bounds["lo"], bounds["hi"])).alias("day")
+    )
+    daily = calendar.join(changes, [*place, "day"], "left").fillna(0, ["change"])
+    running = Window.partitionBy(*place).orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.select(
+        *place, "day", F.sum("change").over(running).alias("customer_count")
+    )
