@@ -33,7 +33,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Writes and stream checkpoints go to the shared folder the session names; set one only
     # where the session has none, as here in tests.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+    # ``spark.checkpoint.dir`` is fixed when the context starts, so a session without one gets
+    # the context's checkpoint folder instead, which the library reads as well.
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()

@@ -39,9 +39,7 @@ def test_node_analyses_ignore_partitioning(spark):
     src = data_dir("odd")
     n, r = scan_nodes(spark, src), scan_regions(spark, src)
     shuffled = n.orderBy(F.rand(9)).repartition(7)
-    for f in (nodes.mean_node_stay_days, nodes.distinct_node_count):
+    for f in (nodes.mean_node_stay_days, nodes.distinct_node_count, nodes.node_occupancy_by_day):
         frames_match(spark_frame(f(shuffled)), spark_frame(f(n)))
-    frames_match(
-        spark_frame(nodes.allocation_day_percentiles(shuffled, r)),
-        spark_frame(nodes.allocation_day_percentiles(n, r)),
-    )
+    for f in (nodes.allocation_day_percentiles, nodes.customer_region_history):
+        frames_match(spark_frame(f(shuffled, r)), spark_frame(f(n, r)))

@@ -14,7 +14,8 @@ BATCH = [
     "trailing_mean_balance", "capacity_by_trailing_mean", "capacity_realtime",
     "net_flow_decline_share", "balance_growth_share", "closing_balances", "next_month_balance",
     "monthly_customer_statement", "allocation_day_percentiles", "mean_node_stay_days",
-    "customers_by_region", "period_running_flow",
+    "customers_by_region", "period_running_flow", "customer_region_history",
+    "node_occupancy_by_day",
 ]
 
 
@@ -45,3 +46,10 @@ def test_busy_customer_is_split_by_day(spark):
     text = plan(df)
     assert "hashpartitioning(customer_id#" in text
     assert "undated" in text and "day_key" in text
+
+
+def test_occupancy_never_expands_intervals_per_customer(spark):
+    # Allocations become start and end events; only the node calendar is generated day by day.
+    text = plan(jobs.node_occupancy_by_day(spark, data_dir("sf0.001")))
+    assert "inline(array(struct(day, start_date" in text
+    assert text.count("sequence(") == 1
