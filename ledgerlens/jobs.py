@@ -97,6 +97,10 @@ def mean_node_stay_days(spark: SparkSession, source: str) -> DataFrame:
     return nodes.mean_node_stay_days(_nodes(spark, source))
 
 
+def node_stay_day_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    return nodes.node_stay_day_percentiles(*_both(spark, source))
+
+
 def customer_region_history(spark: SparkSession, source: str) -> DataFrame:
     return nodes.customer_region_history(*_both(spark, source))
 

@@ -115,6 +115,15 @@ def allocation_day_percentiles(
         .groupBy("region_id", _duration().alias("days"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
+    return _position_percentiles(hist, regions, ps)
+
+
+def _position_percentiles(hist: DataFrame, regions: DataFrame, ps: tuple[int, ...]) -> DataFrame:
+    """Position-rule percentiles per region name from counts ``c`` per ``(region_id, days)``.
+
+    The window per region name runs over distinct durations only, so its size is bounded by the
+    spread of durations, not by the number of allocations.
+    """
     hist = (
         _with_region_names(hist, regions)
         .groupBy("region_name", "days")
@@ -158,10 +167,39 @@ def approx_allocation_day_percentiles(
 def mean_node_stay_days(nodes: DataFrame, bucket: str = "month") -> DataFrame:
     """Mean days a customer stays before moving to a different node.
 
+    Stays come from :func:`node_stays`; those that contain an open or NULL end are dropped, and
+    a stay lasts from its first start to its last end.
+    """
+    days = F.datediff("last_end", "first_start")
+    return node_stays(nodes, bucket).where(F.col("open") == 0).agg(
+        F.try_divide(F.sum(days).cast("double"), F.count(days)).alias("avg_days")
+    )
+
+
+def node_stay_day_percentiles(
+    nodes: DataFrame, regions: DataFrame, ps: tuple[int, ...] = (50, 80, 95)
+) -> DataFrame:
+    """Percentiles of closed stay lengths per region name, by the position rule.
+
+    The lengths are those :func:`mean_node_stay_days` averages: consecutive allocations on one
+    node are merged, and stays with an open or NULL end are left out. Percentiles are picked as
+    in :func:`allocation_day_percentiles`; stays in a region missing from ``regions`` drop out.
+    """
+    stays = node_stays(nodes).where(F.col("open") == 0)
+    hist = stays.groupBy(
+        "region_id", F.datediff("last_end", "first_start").alias("days")
+    ).agg(F.count(F.lit(1)).alias("c"))
+    return _position_percentiles(hist, regions, ps)
+
+
+def node_stays(nodes: DataFrame, bucket: str = "month") -> DataFrame:
+    """One row per stay: a customer's time on one node before moving to a different one.
+
     A stay is a maximal run of a customer's allocations, ordered by start date, on one
     non-NULL ``(region_id, node_id)``; a row with a NULL region or node is a stay by itself, and
-    identical repeated rows fall in one stay. Stays that contain an open or NULL end are dropped;
-    a stay lasts from its first start to its last end.
+    identical repeated rows fall in one stay. Rows without a start date are left out. Columns:
+    ``customer_id, region_id, node_id, first_start, last_end`` and ``open`` (1 when a row of the
+    stay has an open or NULL end).
 
     No window holds all of one customer's rows. Rows are split into ``(customer, bucket)``
     groups by the ``bucket`` (``"month"`` or ``"day"``) of their start date; within a group a
@@ -204,7 +242,10 @@ def mean_node_stay_days(nodes: DataFrame, bucket: str = "month") -> DataFrame:
         "fragment", F.sum("starts").over(in_group.rowsBetween(Window.unboundedPreceding, 0))
     )
     end = F.col("end_date")
+    # Every row of a stay has the same region and node, so max() just carries them along.
+    place = [F.max("region_id").alias("region_id"), F.max("node_id").alias("node_id")]
     fragments = flagged.groupBy("customer_id", "bucket", "fragment").agg(
+        *place,
         F.min("start_date").alias("first_start"),
         F.max(end).alias("last_end"),
         F.max(F.when(end.isNull() | (end == F.lit(OPEN_END)), 1).otherwise(0)).alias("open"),
@@ -221,17 +262,13 @@ def mean_node_stay_days(nodes: DataFrame, bucket: str = "month") -> DataFrame:
         ),
     )
     stitched = edges.groupBy("customer_id", "stay").agg(
+        *place,
         F.min("first_start").alias("first_start"),
         F.max("last_end").alias("last_end"),
         F.max("open").alias("open"),
     )
-    stays = inner.select("first_start", "last_end", "open").unionByName(
-        stitched.select("first_start", "last_end", "open")
-    )
-    days = F.datediff("last_end", "first_start")
-    return stays.where(F.col("open") == 0).agg(
-        F.try_divide(F.sum(days).cast("double"), F.count(days)).alias("avg_days")
-    )
+    out = ["customer_id", "region_id", "node_id", "first_start", "last_end", "open"]
+    return inner.select(*out).unionByName(stitched.select(*out))
 
 
 def customer_region_history(nodes: DataFrame, regions: DataFrame) -> DataFrame:

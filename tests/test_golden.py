@@ -203,6 +203,17 @@ def test_mean_node_stay_days(alloc):
     assert nodes.mean_node_stay_days(alloc[0]).collect()[0].avg_days == pytest.approx(50 / 6)
 
 
+def test_node_stay_day_percentiles(alloc):
+    # North's closed stays last 7, 6, 8 and 10 days; South's single stay 0 days; region 9 is unknown.
+    got = {r.region_name: (r.p50, r.p80, r.p95) for r in nodes.node_stay_day_percentiles(*alloc).collect()}
+    assert got == {"North": (8, None, None), "South": (None, None, None)}
+
+
+def test_node_stays_carry_region_and_node(alloc):
+    stays = nodes.node_stays(alloc[0]).where("customer_id = 2").orderBy("first_start").collect()
+    assert [(s.region_id, s.node_id, s.open) for s in stays] == [(1, 2, 0), (1, 1, 0), (1, 2, 1)]
+
+
 def test_percentile_needs_twenty_values(spark):
     regions = fixtures.regions(spark)
 

@@ -41,5 +41,10 @@ def test_node_analyses_ignore_partitioning(spark):
     shuffled = n.orderBy(F.rand(9)).repartition(7)
     for f in (nodes.mean_node_stay_days, nodes.distinct_node_count, nodes.node_occupancy_by_day):
         frames_match(spark_frame(f(shuffled)), spark_frame(f(n)))
-    for f in (nodes.allocation_day_percentiles, nodes.customer_region_history):
+    with_regions = (
+        nodes.allocation_day_percentiles,
+        nodes.customer_region_history,
+        nodes.node_stay_day_percentiles,
+    )
+    for f in with_regions:
         frames_match(spark_frame(f(shuffled, r)), spark_frame(f(n, r)))

@@ -15,7 +15,7 @@ BATCH = [
     "net_flow_decline_share", "balance_growth_share", "closing_balances", "next_month_balance",
     "monthly_customer_statement", "allocation_day_percentiles", "mean_node_stay_days",
     "customers_by_region", "period_running_flow", "customer_region_history",
-    "node_occupancy_by_day",
+    "node_occupancy_by_day", "node_stay_day_percentiles",
 ]
 
 
