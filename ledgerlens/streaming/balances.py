@@ -10,7 +10,9 @@ the delivery feed streams in. A keyed aggregate holds, per delivered transaction
 version (owner and signed amount) in Spark's state store, and each micro-batch appends the ids it
 touched. Current balances replace each ledger row by its id's newest delivered version (so a
 correction that moves a transaction to another customer leaves the first customer's balance
-too, and a redelivery changes nothing) and sum per customer.
+too, and a redelivery changes nothing) and sum per customer. ``compact_live_balances`` folds
+the batches emitted so far into a snapshot, so the view of a long-running stream reads the
+snapshot and only the batches emitted after it.
 
 Both restart from their checkpoints without loss or double counting: the state store and the
 source offsets are checkpointed, and a batch re-run after a failure appends identical rows under
@@ -180,21 +182,90 @@ def live_balance_view(spark: SparkSession, run_dir: str) -> DataFrame:
     row (also moving it to another customer); one row per customer owning a transaction.
 
     The newest version of an id is the one from its latest batch, since the streaming state only
-    ever moves forward; a re-run batch repeats identical rows under the same batch id.
+    ever moves forward; a re-run batch repeats identical rows under the same batch id. The view
+    starts from the newest complete snapshot of :func:`compact_live_balances`, if any, and reads
+    only the batches emitted after it.
     """
-    ledger = spark.read.parquet(f"{run_dir}/ledger_versions")
-    merged = ledger
-    versions_path = f"{run_dir}/feed_versions"
-    if _exists(spark, versions_path):
-        emitted = spark.read.parquet(versions_path)
-        newest = emitted.groupBy("txn_id").agg(
-            F.max_by(F.struct("customer_id", "signed"), "batch_id").alias("v")
-        ).select("txn_id", "v.customer_id", "v.signed")
-        merged = ledger.join(newest, "txn_id", "left_anti").unionByName(newest)
-    sums = merged.groupBy("customer_id").agg(F.sum("signed").alias("s"))
+    upto, base = _latest_base(spark, run_dir)
+    sums = _merged_versions(spark, run_dir, base, after=upto).groupBy("customer_id").agg(
+        F.sum("signed").alias("s")
+    )
     return sums.select(*_balance_columns(F.coalesce(F.col("s"), F.lit(0))))
 
 
+def compact_live_balances(
+    spark: SparkSession, run_dir: str, stream_stopped: bool = False
+) -> int | None:
+    """Fold every complete emitted batch into a new snapshot of one row per transaction id.
+
+    The emitted versions of a long-running stream only grow; after compaction the view reads the
+    snapshot and the batches emitted since, and a filter on ``batch_id`` lets the Parquet scan
+    skip the older batch files by their statistics. Batches are written one at a time, so every
+    batch below the newest one visible is complete; the newest counts too when
+    ``stream_stopped``. The snapshot goes to ``snapshots/upto=<batch id>`` and is in use once its
+    ``_SUCCESS`` marker exists; nothing is deleted. Returns the last batch id the newest
+    snapshot covers (None when no batch has been emitted).
+    """
+    versions_path = f"{run_dir}/feed_versions"
+    done = _latest_snapshot(spark, run_dir)
+    if not _exists(spark, versions_path):
+        return done
+    newest = spark.read.parquet(versions_path).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return done
+    upto = newest if stream_stopped else newest - 1
+    if upto < 0 or (done is not None and upto <= done):
+        return done
+    merged = _merged_versions(spark, run_dir, _base(spark, run_dir, done), after=done, upto=upto)
+    merged.write.mode("errorifexists").parquet(f"{run_dir}/snapshots/upto={upto}")
+    return upto
+
+
+def _latest_snapshot(spark: SparkSession, run_dir: str) -> int | None:
+    """The last batch id covered by the newest complete snapshot, None without one."""
+    snapshots = f"{run_dir}/snapshots"
+    complete = [
+        int(name.split("=", 1)[1])
+        for name in _children(spark, snapshots)
+        if name.startswith("upto=") and _exists(spark, f"{snapshots}/{name}/_SUCCESS")
+    ]
+    return max(complete) if complete else None
+
+
+def _base(spark: SparkSession, run_dir: str, upto: int | None) -> DataFrame:
+    """The snapshot covering batches through ``upto``, or the ledger lookup when None."""
+    if upto is None:
+        return spark.read.parquet(f"{run_dir}/ledger_versions")
+    return spark.read.parquet(f"{run_dir}/snapshots/upto={upto}")
+
+
+def _latest_base(spark: SparkSession, run_dir: str) -> tuple[int | None, DataFrame]:
+    upto = _latest_snapshot(spark, run_dir)
+    return upto, _base(spark, run_dir, upto)
+
+
+def _merged_versions(
+    spark: SparkSession,
+    run_dir: str,
+    base: DataFrame,
+    after: int | None = None,
+    upto: int | None = None,
+) -> DataFrame:
+    """``base`` with each id replaced by its newest version from batches in ``(after, upto]``."""
+    versions_path = f"{run_dir}/feed_versions"
+    if not _exists(spark, versions_path):
+        return base
+    emitted = spark.read.parquet(versions_path)
+    if after is not None:
+        emitted = emitted.where(F.col("batch_id") > after)
+    if upto is not None:
+        emitted = emitted.where(F.col("batch_id") <= upto)
+    newest = emitted.groupBy("txn_id").agg(
+        F.max_by(F.struct("customer_id", "signed"), "batch_id").alias("v")
+    ).select("txn_id", "v.customer_id", "v.signed")
+    return base.join(newest, "txn_id", "left_anti").unionByName(newest)
+
+
 def live_balances_job(spark: SparkSession, source: str) -> DataFrame:
     """Apply a source folder's whole feed to its ledger as a stream and return the balances."""
     run = new_location(spark, "streams")
@@ -203,8 +274,19 @@ def live_balances_job(spark: SparkSession, source: str) -> DataFrame:
     return live_balance_view(spark, run)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _fs_path(spark, path)
     return fs.exists(hadoop_path)
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (none if it does not exist)."""
+    fs, hadoop_path = _fs_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]

@@ -98,3 +98,33 @@ def test_live_balances_any_file_order(spark, tmp_path):
         stream.start_live_balances(spark, SMALL, str(watched), run, file_glob="f*.parquet").awaitTermination()
     expected = _as_dict(stream.balances_of(merge_feed(ledger, feed)))
     assert _as_dict(stream.live_balance_view(spark, run)) == expected
+
+
+def test_live_balances_compaction(spark, tmp_path):
+    ledger = scan_transactions(spark, SMALL)
+    feed = scan_feed(spark, SMALL)
+    staged = _split(feed, str(tmp_path / "staged"), 5, seed=4, ordered_by="received_at")
+    watched = tmp_path / "feed"
+    watched.mkdir()
+    run = str(tmp_path / "run")
+    expected = _as_dict(stream.balances_of(merge_feed(ledger, feed)))
+
+    def deliver(paths, start):
+        for i, p in enumerate(paths, start=start):
+            _move(spark, p, str(watched), f"f{i}")
+        stream.start_live_balances(
+            spark, SMALL, str(watched), run, file_glob="f*.parquet", max_files_per_trigger=1
+        ).awaitTermination()
+
+    assert stream.compact_live_balances(spark, run) is None
+    deliver(staged[:3], 0)
+    # Three one-file batches (0, 1, 2); while the stream may still be writing, the newest stays out.
+    assert stream.compact_live_balances(spark, run) == 1
+    assert stream.compact_live_balances(spark, run) == 1
+    deliver(staged[3:], 3)
+    assert _as_dict(stream.live_balance_view(spark, run)) == expected
+    assert stream.compact_live_balances(spark, run, stream_stopped=True) == 4
+    assert _as_dict(stream.live_balance_view(spark, run)) == expected
+    # The view after compaction reads only batches newer than the snapshot.
+    plan = stream.live_balance_view(spark, run)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(batch_id,4)" in plan
