@@ -66,13 +66,14 @@ def merge_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     A transaction id present in the feed takes its latest delivered row wholesale (NULLs
     included); otherwise the ledger row stays, repeated copies collapsing to one. One
     ``groupBy(txn_id)`` with ``max_by`` picks the winner: a feed row ranks above any ledger row,
-    and a later ``received_at`` above an earlier one. Partial aggregation keeps the shuffle to
-    one row per id and input partition.
+    and a later ``received_at`` above an earlier one. Copies of a delivery are identical, so
+    they need no separate de-duplication: the feed and the ledger are shuffled once, by
+    ``txn_id``, and partial aggregation keeps that to one row per id and input partition.
     """
     ranked_ledger = normalize_ledger(ledger).select(
         *LEDGER_COLUMNS, F.lit(0).alias("from_feed"), F.lit(None).cast("timestamp").alias("received_at")
     )
-    ranked_feed = normalize_feed(feed).select(
+    ranked_feed = feed.withColumn("txn_type", normalized_type()).select(
         *LEDGER_COLUMNS, F.lit(1).alias("from_feed"), "received_at"
     )
     both = ranked_ledger.unionByName(ranked_feed)
