@@ -12,7 +12,8 @@ touched. Current balances replace each ledger row by its id's newest delivered v
 correction that moves a transaction to another customer leaves the first customer's balance
 too, and a redelivery changes nothing) and sum per customer. ``compact_live_balances`` folds
 the batches emitted so far into a snapshot, so the view of a long-running stream reads the
-snapshot and only the batches emitted after it.
+snapshot and only the batches emitted after it; ``compact_streaming_balances`` does the same for
+the balance stream.
 
 Both restart from their checkpoints without loss or double counting: the state store and the
 source offsets are checkpointed, and a batch re-run after a failure appends identical rows under
@@ -81,17 +82,58 @@ def start_streaming_balances(
     return writer.start()
 
 
-def current_balances(spark: SparkSession, output_dir: str) -> DataFrame:
+def current_balances(
+    spark: SparkSession, output_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Each customer's balance from the latest batch that changed it.
 
     A batch re-run after a failure appends the same rows again under the same batch id, so any
-    copy is the right one.
+    copy is the right one. With ``snapshot_dir``, the newest complete snapshot written by
+    :func:`compact_streaming_balances` stands in for the batches it covers, and only later
+    batches are read.
+    """
+    upto = _latest_snapshot(spark, snapshot_dir) if snapshot_dir else None
+    latest = _latest_per_customer(spark, output_dir, snapshot_dir, after=upto)
+    return latest.select("customer_id", "balance", "capacity")
+
+
+def compact_streaming_balances(
+    spark: SparkSession, output_dir: str, snapshot_dir: str, stream_stopped: bool = False
+) -> int | None:
+    """Fold every complete emitted batch into a snapshot of one row per customer.
+
+    The snapshot goes to ``<snapshot_dir>/upto=<batch id>``, in use once its ``_SUCCESS`` marker
+    exists; nothing is deleted. Returns the last batch id the newest snapshot covers.
     """
+    done = _latest_snapshot(spark, snapshot_dir)
+    upto = _last_complete_batch(spark, output_dir, stream_stopped)
+    if upto is None or (done is not None and upto <= done):
+        return done
+    latest = _latest_per_customer(spark, output_dir, snapshot_dir, after=done, upto=upto)
+    latest.write.mode("errorifexists").parquet(f"{snapshot_dir}/upto={upto}")
+    return upto
+
+
+def _latest_per_customer(
+    spark: SparkSession,
+    output_dir: str,
+    snapshot_dir: str | None,
+    after: int | None = None,
+    upto: int | None = None,
+) -> DataFrame:
+    """Per customer, the row of the latest batch: the snapshot through ``after`` (if any) and
+    the emitted batches in ``(after, upto]``. Columns: customer_id, balance, capacity, batch_id."""
     emitted = spark.read.parquet(output_dir)
+    if after is not None:
+        emitted = emitted.where(F.col("batch_id") > after).unionByName(
+            spark.read.parquet(f"{snapshot_dir}/upto={after}")
+        )
+    if upto is not None:
+        emitted = emitted.where(F.col("batch_id") <= upto)
     latest = emitted.groupBy("customer_id").agg(
-        F.max_by(F.struct("balance", "capacity"), "batch_id").alias("b")
+        F.max_by(F.struct("balance", "capacity", "batch_id"), "batch_id").alias("b")
     )
-    return latest.select("customer_id", "b.balance", "b.capacity")
+    return latest.select("customer_id", "b.balance", "b.capacity", "b.batch_id")
 
 
 def streaming_balances_job(spark: SparkSession, source: str) -> DataFrame:
@@ -206,24 +248,17 @@ def compact_live_balances(
     ``_SUCCESS`` marker exists; nothing is deleted. Returns the last batch id the newest
     snapshot covers (None when no batch has been emitted).
     """
-    versions_path = f"{run_dir}/feed_versions"
-    done = _latest_snapshot(spark, run_dir)
-    if not _exists(spark, versions_path):
-        return done
-    newest = spark.read.parquet(versions_path).agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return done
-    upto = newest if stream_stopped else newest - 1
-    if upto < 0 or (done is not None and upto <= done):
+    done = _latest_snapshot(spark, f"{run_dir}/snapshots")
+    upto = _last_complete_batch(spark, f"{run_dir}/feed_versions", stream_stopped)
+    if upto is None or (done is not None and upto <= done):
         return done
     merged = _merged_versions(spark, run_dir, _base(spark, run_dir, done), after=done, upto=upto)
     merged.write.mode("errorifexists").parquet(f"{run_dir}/snapshots/upto={upto}")
     return upto
 
 
-def _latest_snapshot(spark: SparkSession, run_dir: str) -> int | None:
-    """The last batch id covered by the newest complete snapshot, None without one."""
-    snapshots = f"{run_dir}/snapshots"
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """The last batch id covered by the newest complete snapshot under ``snapshots``."""
     complete = [
         int(name.split("=", 1)[1])
         for name in _children(spark, snapshots)
@@ -240,10 +275,27 @@ def _base(spark: SparkSession, run_dir: str, upto: int | None) -> DataFrame:
 
 
 def _latest_base(spark: SparkSession, run_dir: str) -> tuple[int | None, DataFrame]:
-    upto = _latest_snapshot(spark, run_dir)
+    upto = _latest_snapshot(spark, f"{run_dir}/snapshots")
     return upto, _base(spark, run_dir, upto)
 
 
+def _last_complete_batch(
+    spark: SparkSession, emitted_dir: str, stream_stopped: bool
+) -> int | None:
+    """The newest emitted batch known to be complete, None if there is none yet.
+
+    ``foreachBatch`` writes one batch at a time, so every batch below the newest one visible is
+    complete; the newest counts too once the stream has stopped.
+    """
+    if not _exists(spark, emitted_dir):
+        return None
+    newest = spark.read.parquet(emitted_dir).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    upto = newest if stream_stopped else newest - 1
+    return upto if upto >= 0 else None
+
+
 def _merged_versions(
     spark: SparkSession,
     run_dir: str,

@@ -128,3 +128,30 @@ def test_live_balances_compaction(spark, tmp_path):
     # The view after compaction reads only batches newer than the snapshot.
     plan = stream.live_balance_view(spark, run)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(batch_id,4)" in plan
+
+
+def test_streaming_balances_compaction(spark, tmp_path):
+    ledger = scan_transactions(spark, SMALL)
+    staged = _split(ledger, str(tmp_path / "staged"), 5, seed=6)
+    watched = tmp_path / "in"
+    watched.mkdir()
+    out, ck, snaps = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "snaps")
+
+    def deliver(paths, start):
+        for i, p in enumerate(paths, start=start):
+            _move(spark, p, str(watched), f"f{i}")
+        stream.start_streaming_balances(
+            spark, str(watched), out, ck, max_files_per_trigger=1
+        ).awaitTermination()
+
+    assert stream.compact_streaming_balances(spark, out, snaps) is None
+    deliver(staged[:3], 0)
+    partial = _as_dict(stream.current_balances(spark, out))
+    assert stream.compact_streaming_balances(spark, out, snaps) == 1
+    assert stream.compact_streaming_balances(spark, out, snaps, stream_stopped=True) == 2
+    assert _as_dict(stream.current_balances(spark, out, snaps)) == partial
+    deliver(staged[3:], 3)
+    expected = _as_dict(stream.balances_of(ledger))
+    assert _as_dict(stream.current_balances(spark, out, snaps)) == expected
+    assert stream.compact_streaming_balances(spark, out, snaps, stream_stopped=True) == 4
+    assert _as_dict(stream.current_balances(spark, out, snaps)) == expected
