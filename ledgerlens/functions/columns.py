@@ -53,9 +53,23 @@ def signed_amount(
     raise ValueError(f"unknown sign rule {rule!r}; expected one of {SIGN_RULES}")
 
 
+# Full English month names, January to December.
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+
+
 def month_name(d: str | Column) -> Column:
-    """Full English month name (``March``); NULL for a NULL date."""
-    return F.date_format(_col(d), "MMMM")
+    """Full English month name (``March``); NULL for a NULL date.
+
+    An array lookup by month number, which costs far less per row than formatting the date.
+    The lookup only runs for a non-NULL date: given a NULL index, Spark 4.1's generated code
+    for the lookup reads a default index instead of returning NULL.
+    """
+    d = _col(d)
+    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
+    return F.when(d.isNotNull(), F.element_at(names, F.month(d)))
 
 
 def calendar_columns(d: str | Column = "txn_date") -> list[Column]:

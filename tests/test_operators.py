@@ -1,8 +1,14 @@
-"""The range split of busy customer-days gives the same answers however narrow the ranges."""
+"""Operators: the range split of busy customer-days gives the same answers however narrow the
+ranges, and the month-name lookup agrees with Spark's date formatting."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.columns import month_name
 
 from ledgerlens.operators.ledger import ordered_peaks, ordered_running, prepare
 from ledgerlens.sources.tables import scan_transactions
@@ -48,3 +54,11 @@ def test_stays_independent_of_bucket(spark):
     by_month = mean_node_stay_days(n).collect()[0].avg_days
     by_day = mean_node_stay_days(n, bucket="day").collect()[0].avg_days
     assert by_month == pytest.approx(by_day, rel=1e-12)
+
+
+def test_month_name_every_month_and_null(spark):
+    days = [(dt.date(2020, m, 28),) for m in range(1, 13)] + [(None,)]
+    df = spark.createDataFrame(days, "d date")
+    rows = df.select(month_name("d").alias("a"), F.date_format("d", "MMMM").alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+    assert rows[-1].a is None and rows[2].a == "March"
