@@ -22,6 +22,8 @@ the same batch id, which the readers treat as one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -102,15 +104,16 @@ def compact_streaming_balances(
 ) -> int | None:
     """Fold every complete emitted batch into a snapshot of one row per customer.
 
-    The snapshot goes to ``<snapshot_dir>/upto=<batch id>``, in use once its ``_SUCCESS`` marker
-    exists; nothing is deleted. Returns the last batch id the newest snapshot covers.
+    The snapshot goes to a new folder ``<snapshot_dir>/upto=<batch id>-<unique id>``, in use once
+    its ``_SUCCESS`` marker exists, so an attempt that died midway neither blocks a retry nor is
+    read; nothing is deleted. Returns the last batch id the newest snapshot covers.
     """
     done = _latest_snapshot(spark, snapshot_dir)
     upto = _last_complete_batch(spark, output_dir, stream_stopped)
     if upto is None or (done is not None and upto <= done):
         return done
     latest = _latest_per_customer(spark, output_dir, snapshot_dir, after=done, upto=upto)
-    latest.write.mode("errorifexists").parquet(f"{snapshot_dir}/upto={upto}")
+    latest.write.mode("errorifexists").parquet(_new_snapshot(snapshot_dir, upto))
     return upto
 
 
@@ -126,7 +129,7 @@ def _latest_per_customer(
     emitted = spark.read.parquet(output_dir)
     if after is not None:
         emitted = emitted.where(F.col("batch_id") > after).unionByName(
-            spark.read.parquet(f"{snapshot_dir}/upto={after}")
+            spark.read.parquet(_snapshot_path(spark, snapshot_dir, after))
         )
     if upto is not None:
         emitted = emitted.where(F.col("batch_id") <= upto)
@@ -244,8 +247,8 @@ def compact_live_balances(
     snapshot and the batches emitted since, and a filter on ``batch_id`` lets the Parquet scan
     skip the older batch files by their statistics. Batches are written one at a time, so every
     batch below the newest one visible is complete; the newest counts too when
-    ``stream_stopped``. The snapshot goes to ``snapshots/upto=<batch id>`` and is in use once its
-    ``_SUCCESS`` marker exists; nothing is deleted. Returns the last batch id the newest
+    ``stream_stopped``. The snapshot goes to a new folder ``snapshots/upto=<batch id>-<unique id>``
+    and is in use once its ``_SUCCESS`` marker exists; nothing is deleted. Returns the last batch id the newest
     snapshot covers (None when no batch has been emitted).
     """
     done = _latest_snapshot(spark, f"{run_dir}/snapshots")
@@ -253,25 +256,39 @@ def compact_live_balances(
     if upto is None or (done is not None and upto <= done):
         return done
     merged = _merged_versions(spark, run_dir, _base(spark, run_dir, done), after=done, upto=upto)
-    merged.write.mode("errorifexists").parquet(f"{run_dir}/snapshots/upto={upto}")
+    merged.write.mode("errorifexists").parquet(_new_snapshot(f"{run_dir}/snapshots", upto))
     return upto
 
 
+def _new_snapshot(snapshots: str, upto: int) -> str:
+    return f"{snapshots}/upto={upto}-{uuid.uuid4().hex}"
+
+
+def _complete_snapshots(spark: SparkSession, snapshots: str) -> dict[int, str]:
+    """Complete snapshot folders under ``snapshots`` by the last batch id they cover."""
+    out: dict[int, str] = {}
+    for name in sorted(_children(spark, snapshots)):
+        if name.startswith("upto=") and _exists(spark, f"{snapshots}/{name}/_SUCCESS"):
+            out.setdefault(int(name[len("upto="):].split("-", 1)[0]), f"{snapshots}/{name}")
+    return out
+
+
 def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
     """The last batch id covered by the newest complete snapshot under ``snapshots``."""
-    complete = [
-        int(name.split("=", 1)[1])
-        for name in _children(spark, snapshots)
-        if name.startswith("upto=") and _exists(spark, f"{snapshots}/{name}/_SUCCESS")
-    ]
+    complete = _complete_snapshots(spark, snapshots)
     return max(complete) if complete else None
 
 
+def _snapshot_path(spark: SparkSession, snapshots: str, upto: int) -> str:
+    """A complete snapshot covering batches through ``upto`` (attempts for one batch agree)."""
+    return _complete_snapshots(spark, snapshots)[upto]
+
+
 def _base(spark: SparkSession, run_dir: str, upto: int | None) -> DataFrame:
     """The snapshot covering batches through ``upto``, or the ledger lookup when None."""
     if upto is None:
         return spark.read.parquet(f"{run_dir}/ledger_versions")
-    return spark.read.parquet(f"{run_dir}/snapshots/upto={upto}")
+    return spark.read.parquet(_snapshot_path(spark, f"{run_dir}/snapshots", upto))
 
 
 def _latest_base(spark: SparkSession, run_dir: str) -> tuple[int | None, DataFrame]:

@@ -146,6 +146,9 @@ def test_streaming_balances_compaction(spark, tmp_path):
 
     assert stream.compact_streaming_balances(spark, out, snaps) is None
     deliver(staged[:3], 0)
+    # An attempt that died before finishing: its folder has no _SUCCESS marker and is ignored.
+    stream.current_balances(spark, out).limit(1).write.parquet(f"{snaps}/upto=2-interrupted")
+    (tmp_path / "snaps" / "upto=2-interrupted" / "_SUCCESS").unlink()
     partial = _as_dict(stream.current_balances(spark, out))
     assert stream.compact_streaming_balances(spark, out, snaps) == 1
     assert stream.compact_streaming_balances(spark, out, snaps, stream_stopped=True) == 2
