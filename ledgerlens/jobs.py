@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, balances, capacity, flows, nodes
+from ledgerlens.plans import activity, balances, capacity, deliveries, flows, nodes
 from ledgerlens.sources import ingest
-from ledgerlens.sources.tables import scan_nodes, scan_regions, scan_transactions
+from ledgerlens.sources.tables import scan_feed, scan_nodes, scan_regions, scan_transactions
 from ledgerlens.streaming import balances as stream
 
 
@@ -285,6 +285,14 @@ def overdraft_days(spark: SparkSession, source: str) -> DataFrame:
     return capacity.overdraft_days(_ledger(spark, source))
 
 
+def capacity_by_node(spark: SparkSession, source: str) -> DataFrame:
+    return capacity.capacity_by_node(_ledger(spark, source), _nodes(spark, source))
+
+
+def delivery_effect_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return deliveries.delivery_effect_by_month(_ledger(spark, source), scan_feed(spark, source))
+
+
 # Streaming ----------------------------------------------------------------------------------
 
 def streaming_balances(spark: SparkSession, source: str) -> DataFrame:

@@ -23,6 +23,11 @@ def last_date(dated: DataFrame, col: str = "txn_date") -> Column:
     return dated.select(F.max(col)).scalar()
 
 
+def date_bounds(dated: DataFrame, col: str = "txn_date") -> Column:
+    """The first and last value of ``col`` as one scalar subquery with fields ``lo, hi``."""
+    return dated.select(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+
+
 def months_between_dates(start: Column, stop: Column) -> Column:
     """Array of the first days of every month from ``start``'s month to ``stop``'s month."""
     return F.sequence(month_start(start), month_start(stop), one_month())

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.calendar import (
-    one_month,
+    date_bounds,
     last_date,
     ledger_days,
     ledger_months,
     month_start,
+    months_between_dates,
+    one_month,
 )
 from ledgerlens.operators.ledger import ordered_peaks, prepare
 
@@ -77,7 +79,7 @@ def capacity_realtime(txns: DataFrame) -> DataFrame:
     )
 
 
-def _segments(dated: DataFrame) -> DataFrame:
+def _segments(dated: DataFrame, end_of_ledger: Column) -> DataFrame:
     """Each customer's end-of-day balance as constant segments ``[seg_start, seg_end]``.
 
     One row per dated customer-day; a segment lasts until the day before the customer's next
@@ -87,7 +89,6 @@ def _segments(dated: DataFrame) -> DataFrame:
         F.sum("signed").alias("flow")
     )
     w = Window.partitionBy("customer_id").orderBy("seg_start")
-    end_of_ledger = F.last_day(last_date(dated))
     return days.select(
         "customer_id",
         "seg_start",
@@ -104,7 +105,8 @@ def trailing_mean_balance(txns: DataFrame, days: int = 30) -> DataFrame:
     ``P`` is known in closed form inside each constant balance segment (the total before the
     segment plus ``balance x days into it``), so the dense days need only an O(1) ``lag``.
     """
-    seg = _segments(_dated(txns))
+    dated = _dated(txns)
+    seg = _segments(dated, F.last_day(last_date(dated)))
     w = Window.partitionBy("customer_id").orderBy("seg_start")
     seg_total = F.col("balance") * (F.datediff("seg_end", "seg_start") + 1)
     before = F.coalesce(F.sum(seg_total).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -135,8 +137,9 @@ def capacity_by_trailing_mean(txns: DataFrame, days: int = 30) -> DataFrame:
     ends it reaches, so the work is proportional to customer-days plus customer-months.
     """
     dated = _dated(txns)
-    seg = _segments(dated)
-    end_of_ledger = F.last_day(last_date(dated))
+    bounds = date_bounds(dated)
+    end_of_ledger = F.last_day(bounds["hi"])
+    seg = _segments(dated, end_of_ledger)
     reach = F.least(F.date_add("seg_end", days - 1), end_of_ledger)
     ends = seg.select(
         "customer_id",
@@ -154,7 +157,8 @@ def capacity_by_trailing_mean(txns: DataFrame, days: int = 30) -> DataFrame:
     per_month = window_sums.groupBy("month_end").agg(
         F.sum(F.greatest(F.col("w"), F.lit(0))).alias("floored")
     )
-    calendar = ledger_months(dated).select(F.last_day("month_start").alias("month_end"))
+    months = txns.sparkSession.range(1).select(F.explode(months_between_dates(bounds["lo"], bounds["hi"])).alias("m"))
+    calendar = months.select(F.last_day("m").alias("month_end"))
     return calendar.join(per_month, "month_end", "left").select(
         "month_end",
         (F.coalesce(F.col("floored"), F.lit(0)).cast("double") / F.lit(days)).alias("capacity"),
@@ -169,7 +173,8 @@ def overdraft_days(txns: DataFrame) -> DataFrame:
     adds its overlap with every month it touches, so the work is proportional to customer-days
     plus customer-months, not to a customers x days grid.
     """
-    seg = _segments(_dated(txns))
+    dated = _dated(txns)
+    seg = _segments(dated, F.last_day(last_date(dated)))
     months = seg.select(
         "customer_id",
         "seg_start",
@@ -331,3 +336,33 @@ __all__ = [
     "overdraft_days",
     "trailing_mean_balance",
 ]
+
+
+def capacity_by_node(txns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per month end, region and node: the floored balances of the customers held there that day.
+
+    A customer held by several nodes counts fully in each, one held by none under NULL. An
+    allocation is expanded to the month ends it covers within the ledger's span, never to days.
+    """
+    dated = _dated(txns)
+    closing = closing_balances(txns)
+    bounds = date_bounds(dated)
+    inside = nodes.select(
+        "customer_id",
+        "region_id",
+        "node_id",
+        F.greatest("start_date", month_start(bounds["lo"])).alias("start"),
+        F.least("end_date", F.last_day(bounds["hi"])).alias("stop"),
+    ).where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start") <= F.col("stop")))
+    held = (
+        inside.withColumn("m", F.explode(months_between_dates(F.col("start"), F.col("stop"))))
+        .withColumn("month_end", F.last_day("m"))
+        .where(F.col("month_end").between(F.col("start"), F.col("stop")))
+        .select("customer_id", "month_end", "region_id", "node_id")
+        .distinct()
+    )
+    return (
+        closing.join(held, ["customer_id", "month_end"], "left")
+        .groupBy("month_end", "region_id", "node_id")
+        .agg(F.sum(F.greatest("balance", F.lit(0))).cast("bigint").alias("capacity"))
+    )

@@ -164,14 +164,14 @@ def approx_allocation_day_percentiles(
     )
 
 
-def mean_node_stay_days(nodes: DataFrame, bucket: str = "month") -> DataFrame:
+def mean_node_stay_days(nodes: DataFrame) -> DataFrame:
     """Mean days a customer stays before moving to a different node.
 
     Stays come from :func:`node_stays`; those that contain an open or NULL end are dropped, and
     a stay lasts from its first start to its last end.
     """
     days = F.datediff("last_end", "first_start")
-    return node_stays(nodes, bucket).where(F.col("open") == 0).agg(
+    return node_stays(nodes).where(F.col("open") == 0).agg(
         F.try_divide(F.sum(days).cast("double"), F.count(days)).alias("avg_days")
     )
 
@@ -192,7 +192,7 @@ def node_stay_day_percentiles(
     return _position_percentiles(hist, regions, ps)
 
 
-def node_stays(nodes: DataFrame, bucket: str = "month") -> DataFrame:
+def node_stays(nodes: DataFrame) -> DataFrame:
     """One row per stay: a customer's time on one node before moving to a different one.
 
     A stay is a maximal run of a customer's allocations, ordered by start date, on one
@@ -201,74 +201,31 @@ def node_stays(nodes: DataFrame, bucket: str = "month") -> DataFrame:
     ``customer_id, region_id, node_id, first_start, last_end`` and ``open`` (1 when a row of the
     stay has an open or NULL end).
 
-    No window holds all of one customer's rows. Rows are split into ``(customer, bucket)``
-    groups by the ``bucket`` (``"month"`` or ``"day"``) of their start date; within a group a
-    ``lag`` finds stay starts, the group's first row looking back at the previous group's last
-    row through a per-group summary. Stay fragments strictly inside a group are complete; only
-    the first and last fragment of each group are stitched across groups, by a window per
-    customer over at most two rows per group.
+    A customer's allocations follow one another, at most one a day, so one window per customer
+    is bounded by the days of the history.
     """
     cols = ["start_date", "end_date", "region_id", "node_id"]
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    rows = nodes.where(F.col("start_date").isNotNull()).withColumn(
-        "bucket", F.trunc("start_date", "month") if bucket == "month" else F.col("start_date")
-    )
-    in_group = Window.partitionBy("customer_id", "bucket").orderBy(*order)
-    last_rows = rows.groupBy("customer_id", "bucket").agg(
-        F.max_by(F.struct(*cols), F.struct(*cols)).alias("last")
-    )
-    last_rows = last_rows.select(
-        "customer_id",
-        "bucket",
-        F.lag("last").over(Window.partitionBy("customer_id").orderBy("bucket")).alias("before"),
-    )
-    rows = rows.join(last_rows, ["customer_id", "bucket"])
-    first = F.row_number().over(in_group) == 1
-    prev = {c: F.when(first, F.col("before")[c]).otherwise(F.lag(c).over(in_group)) for c in cols}
-    has_prev = ~first | F.col("before").isNotNull()
-    repeat = has_prev
-    for c in cols:
-        repeat = repeat & F.col(c).eqNullSafe(prev[c])
-    same_place = (
-        has_prev
-        & F.col("region_id").isNotNull()
-        & F.col("node_id").isNotNull()
-        & (F.col("region_id") == prev["region_id"])
-        & (F.col("node_id") == prev["node_id"])
-    )
-    flagged = rows.withColumn("starts", F.when(repeat | same_place, 0).otherwise(1))
-    # Fragment 0 of a group continues the previous group's last stay; fragment k >= 1 starts one.
-    flagged = flagged.withColumn(
-        "fragment", F.sum("starts").over(in_group.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    by_start = Window.partitionBy("customer_id").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    before = F.lag(F.struct(*cols)).over(by_start)
+    rows = nodes.where(F.col("start_date").isNotNull()).withColumn("before", before)
+    repeated = F.struct(*cols).eqNullSafe(F.col("before"))
+    same_place = (F.col("region_id") == F.col("before.region_id")) & (F.col("node_id") == F.col("before.node_id"))
+    moved = F.when(repeated | same_place, 0).otherwise(1)
+    upto = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.col("end_date")
-    # Every row of a stay has the same region and node, so max() just carries them along.
-    place = [F.max("region_id").alias("region_id"), F.max("node_id").alias("node_id")]
-    fragments = flagged.groupBy("customer_id", "bucket", "fragment").agg(
-        *place,
-        F.min("start_date").alias("first_start"),
-        F.max(end).alias("last_end"),
-        F.max(F.when(end.isNull() | (end == F.lit(OPEN_END)), 1).otherwise(0)).alias("open"),
-    )
-    last_fragment = F.max("fragment").over(Window.partitionBy("customer_id", "bucket"))
-    fragments = fragments.withColumn("is_last", F.col("fragment") == last_fragment)
-    inner = fragments.where((F.col("fragment") > 0) & ~F.col("is_last"))
-    edges = fragments.where((F.col("fragment") == 0) | F.col("is_last"))
-    stitch = Window.partitionBy("customer_id").orderBy("bucket", "fragment")
-    edges = edges.withColumn(
-        "stay",
-        F.sum(F.when(F.col("fragment") > 0, 1).otherwise(0)).over(
-            stitch.rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    stitched = edges.groupBy("customer_id", "stay").agg(
-        *place,
-        F.min("first_start").alias("first_start"),
-        F.max("last_end").alias("last_end"),
-        F.max("open").alias("open"),
+    return (
+        rows.withColumn("stay", F.sum(moved).over(upto))
+        .groupBy("customer_id", "stay")
+        .agg(
+            # Every row of a stay has the same region and node, so max() just carries them along.
+            F.max("region_id").alias("region_id"),
+            F.max("node_id").alias("node_id"),
+            F.min("start_date").alias("first_start"),
+            F.max(end).alias("last_end"),
+            F.max(F.when(end.isNull() | (end == F.lit(OPEN_END)), 1).otherwise(0)).alias("open"),
+        )
+        .drop("stay")
     )
-    out = ["customer_id", "region_id", "node_id", "first_start", "last_end", "open"]
-    return inner.select(*out).unionByName(stitched.select(*out))
 
 
 def customer_region_history(nodes: DataFrame, regions: DataFrame) -> DataFrame:

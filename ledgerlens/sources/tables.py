@@ -7,7 +7,11 @@ example a catalog table or a test fixture). Either way it passes the same schema
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from ledgerlens.sources.schemas import (
     LEDGER_SCHEMA,
     NODES_SCHEMA,
     REGIONS_SCHEMA,
+    SchemaMismatch,
     StructType,
     check_schema,
 )
@@ -31,7 +36,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, source: Source, name: str, schema: StructType) -> DataFrame:
     """Read table ``name`` from ``source`` under its declared schema, rejecting any mismatch.
 
-    For a folder the footer schema is checked first (Spark reads one footer, not the data), then
+    For a folder the schema of every file is checked first (footers only, not the data), then
     the table is scanned with the declared schema so later filters and projections still reach
     the Parquet reader as pushed filters and a pruned read schema.
     """
@@ -39,10 +44,65 @@ def read_table(spark: SparkSession, source: Source, name: str, schema: StructTyp
         check_schema(source.schema, schema, name)
         return source.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
     path = table_path(source, name)
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    check_files(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def check_files(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Reject a table if the columns or types of any of its files differ from ``schema``.
+
+    Spark merges the types of all footers and fails where two files disagree. It fills a column
+    that only some files lack with NULLs, so the column names of each file are compared too.
+    """
+    table = spark.read.parquet(path)
+    check_schema(table.schema, schema, path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Exception as error:
+        if "MERGE" not in str(error).upper():
+            raise
+        raise SchemaMismatch(f"{path} has files whose column types differ: {error}") from error
+    check_schema(merged, schema, path)
+    declared = {f.name.lower() for f in schema.fields}
+    for names in _file_columns(spark, files):
+        if missing := sorted(declared - {n.lower() for n in names}):
+            raise SchemaMismatch(f"{path} has files that lack the columns {missing}")
+
+
+def _file_columns(spark: SparkSession, files: list[str]) -> list[list[str]]:
+    """The distinct lists of column names in the files' footers, read by the executors.
+
+    Files in a store that only Spark can open are left out.
+    """
+
+    def names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for file in batch.column(0).to_pylist():
+                try:
+                    store, path = fs.FileSystem.from_uri(file)
+                except pa.ArrowInvalid:
+                    continue
+                found.add(tuple(pq.read_schema(path, filesystem=store).names))
+            yield pa.RecordBatch.from_arrays([pa.array(map(list, found), pa.list_(pa.string()))], ["names"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    spread = listed.repartition(min(len(files), spark.sparkContext.defaultParallelism))
+    return [r["names"] for r in spread.mapInArrow(names, "names array<string>").distinct().collect()]
+
+
+def watched_table(folder: str, name: str) -> str:
+    """A path that a stream can watch for table ``name``, stored as one file or as a folder.
+
+    A stream does not accept the path of a single file, but a pattern that matches only it.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def scan_regions(spark: SparkSession, source: Source) -> DataFrame:
     """All region rows."""
     return read_table(spark, source, "regions", REGIONS_SCHEMA)
@@ -66,12 +126,13 @@ def scan_feed(spark: SparkSession, source: Source) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    That is the folder the cluster names in ``spark.checkpoint.dir``; a session without one
-    uses its table location, ``spark.sql.warehouse.dir``, which Spark always sets and which a
-    cluster points at shared storage. Every executor, and a restarted job, sees either.
+    That is the folder the cluster names in ``spark.checkpoint.dir``, which every executor and a
+    restarted job can read.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (d or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not d:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return d.rstrip("/")
 
 
 def new_location(spark: SparkSession, kind: str) -> str:

@@ -31,9 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions import normalized_type, signed_amount
 from ledgerlens.operators.ledger import prepare
 from ledgerlens.sources.schemas import FEED_SCHEMA, LEDGER_SCHEMA
-from ledgerlens.sources.tables import Source, new_location, scan_transactions
+from ledgerlens.sources.tables import Source, new_location, scan_feed, scan_transactions, watched_table
 
-BALANCE_COLUMNS = ["customer_id", "balance", "capacity"]
+#: Batch id that the ledger itself stands for among the snapshots of live balances.
+BEFORE_FIRST_BATCH = -1
 
 
 def _balance_columns(balance) -> list:
@@ -143,12 +144,12 @@ def streaming_balances_job(spark: SparkSession, source: str) -> DataFrame:
     """Run the balance stream over a source folder's ledger to completion and return the
     current balances. Output and checkpoint go to a new folder under the shared folder."""
     run = new_location(spark, "streams")
+    scan_transactions(spark, source)  # rejects files of another schema before the stream starts
     query = start_streaming_balances(
         spark,
-        source,
+        watched_table(source, "customer_transactions"),
         f"{run}/balances",
         f"{run}/checkpoint",
-        file_glob="customer_transactions.parquet",
     )
     query.awaitTermination()
     return current_balances(spark, f"{run}/balances")
@@ -193,15 +194,14 @@ def start_live_balances(
 ) -> StreamingQuery:
     """Start applying the feed under ``feed_dir``; output and checkpoint live in ``run_dir``.
 
-    On the first start the ledger's version lookup (one row per id) is written to ``run_dir``
-    once, so every later read of the balances sees the same ledger; a restart reuses it. Each
-    micro-batch appends the ids whose newest version it touched, tagged with ``batch_id``.
+    On the first start the ledger's version lookup (one row per id) is written to ``run_dir`` as
+    the snapshot before the first batch, so every later read of the balances sees the same
+    ledger. A restart reuses it if it is complete and writes it anew otherwise. Each micro-batch appends the ids whose newest version it touched, tagged with ``batch_id``.
     """
-    lookup_path = f"{run_dir}/ledger_versions"
-    if not _exists(spark, lookup_path):
-        ledger_versions(scan_transactions(spark, ledger)).write.mode("errorifexists").parquet(
-            lookup_path
-        )
+    snapshots = f"{run_dir}/snapshots"
+    if _latest_snapshot(spark, snapshots) is None:
+        versions = ledger_versions(scan_transactions(spark, ledger))
+        versions.write.mode("errorifexists").parquet(_new_snapshot(snapshots, BEFORE_FIRST_BATCH))
     reader = spark.readStream.schema(FEED_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -231,7 +231,8 @@ def live_balance_view(spark: SparkSession, run_dir: str) -> DataFrame:
     starts from the newest complete snapshot of :func:`compact_live_balances`, if any, and reads
     only the batches emitted after it.
     """
-    upto, base = _latest_base(spark, run_dir)
+    upto = _latest_snapshot(spark, f"{run_dir}/snapshots")
+    base = spark.read.parquet(_snapshot_path(spark, f"{run_dir}/snapshots", upto))
     sums = _merged_versions(spark, run_dir, base, after=upto).groupBy("customer_id").agg(
         F.sum("signed").alias("s")
     )
@@ -253,9 +254,10 @@ def compact_live_balances(
     """
     done = _latest_snapshot(spark, f"{run_dir}/snapshots")
     upto = _last_complete_batch(spark, f"{run_dir}/feed_versions", stream_stopped)
-    if upto is None or (done is not None and upto <= done):
-        return done
-    merged = _merged_versions(spark, run_dir, _base(spark, run_dir, done), after=done, upto=upto)
+    if upto is None or upto <= done:
+        return None if done in (None, BEFORE_FIRST_BATCH) else done
+    base = spark.read.parquet(_snapshot_path(spark, f"{run_dir}/snapshots", done))
+    merged = _merged_versions(spark, run_dir, base, after=done, upto=upto)
     merged.write.mode("errorifexists").parquet(_new_snapshot(f"{run_dir}/snapshots", upto))
     return upto
 
@@ -269,7 +271,7 @@ def _complete_snapshots(spark: SparkSession, snapshots: str) -> dict[int, str]:
     out: dict[int, str] = {}
     for name in sorted(_children(spark, snapshots)):
         if name.startswith("upto=") and _exists(spark, f"{snapshots}/{name}/_SUCCESS"):
-            out.setdefault(int(name[len("upto="):].split("-", 1)[0]), f"{snapshots}/{name}")
+            out.setdefault(int(name[len("upto="):].rsplit("-", 1)[0]), f"{snapshots}/{name}")
     return out
 
 
@@ -284,18 +286,6 @@ def _snapshot_path(spark: SparkSession, snapshots: str, upto: int) -> str:
     return _complete_snapshots(spark, snapshots)[upto]
 
 
-def _base(spark: SparkSession, run_dir: str, upto: int | None) -> DataFrame:
-    """The snapshot covering batches through ``upto``, or the ledger lookup when None."""
-    if upto is None:
-        return spark.read.parquet(f"{run_dir}/ledger_versions")
-    return spark.read.parquet(_snapshot_path(spark, f"{run_dir}/snapshots", upto))
-
-
-def _latest_base(spark: SparkSession, run_dir: str) -> tuple[int | None, DataFrame]:
-    upto = _latest_snapshot(spark, f"{run_dir}/snapshots")
-    return upto, _base(spark, run_dir, upto)
-
-
 def _last_complete_batch(
     spark: SparkSession, emitted_dir: str, stream_stopped: bool
 ) -> int | None:
@@ -338,7 +328,8 @@ def _merged_versions(
 def live_balances_job(spark: SparkSession, source: str) -> DataFrame:
     """Apply a source folder's whole feed to its ledger as a stream and return the balances."""
     run = new_location(spark, "streams")
-    query = start_live_balances(spark, source, source, run, file_glob="txn_feed.parquet")
+    scan_feed(spark, source)  # rejects files of another schema before the stream starts
+    query = start_live_balances(spark, source, watched_table(source, "txn_feed"), run)
     query.awaitTermination()
     return live_balance_view(spark, run)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.sources import ingest
 from ledgerlens.sources.schemas import SchemaMismatch
-from ledgerlens.sources.tables import scan_feed, scan_transactions
+from ledgerlens.sources.tables import scan_feed, scan_transactions, shared_dir
 from tests.conftest import data_dir
 
 ODD = data_dir("odd")
@@ -27,6 +29,26 @@ def test_wrong_schema_is_rejected(spark, tmp_path):
         ingest.normalize_ledger(scan_transactions(spark, extra))
 
 
+@pytest.mark.parametrize("fault", ["retyped", "incomplete"])
+def test_one_wrong_file_among_good_ones_is_rejected(spark, tmp_path, fault):
+    good = scan_transactions(spark, ODD).coalesce(1)
+    retyped = good.withColumn("txn_amount", F.col("txn_amount").cast("int"))
+    bad = retyped if fault == "retyped" else good.drop("txn_amount")
+    path = str(tmp_path / "customer_transactions.parquet")
+    for part in (good, bad, good):
+        part.write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        ingest.ingest_transactions(spark, str(tmp_path), target=str(tmp_path / "out"))
+
+
+def test_writing_needs_a_shared_folder():
+    session = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda *_: None), sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)
+
+
 def test_ingest_transactions_keeps_rows_and_is_idempotent(spark, tmp_path):
     raw = scan_transactions(spark, ODD)
     first = ingest.ingest_transactions(spark, ODD, target=str(tmp_path / "a"))

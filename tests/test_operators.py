@@ -46,25 +46,6 @@ def test_ordered_peaks_independent_of_range_width(ledger, group):
         assert _peaks(ordered_peaks(ledger, *group, chunk_ids=width), group) == wide
 
 
-def test_stays_independent_of_bucket(spark):
-    from ledgerlens.plans.nodes import mean_node_stay_days
-    from ledgerlens.sources.tables import scan_nodes
-
-    n = scan_nodes(spark, data_dir("odd"))
-    by_month = mean_node_stay_days(n).collect()[0].avg_days
-    by_day = mean_node_stay_days(n, bucket="day").collect()[0].avg_days
-    assert by_month == pytest.approx(by_day, rel=1e-12)
-
-
-def test_stay_rows_independent_of_bucket(spark):
-    from ledgerlens.plans.nodes import node_stays
-    from ledgerlens.sources.tables import scan_nodes
-    from tests.compare import frames_match, spark_frame
-
-    n = scan_nodes(spark, data_dir("odd"))
-    frames_match(spark_frame(node_stays(n, bucket="day")), spark_frame(node_stays(n)))
-
-
 def test_month_name_every_month_and_null(spark):
     days = [(dt.date(2020, m, 28),) for m in range(1, 13)] + [(None,)]
     df = spark.createDataFrame(days, "d date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from ledgerlens.sources.ingest import merge_feed
+from ledgerlens.sources.ingest import ingest_feed, ingest_transactions, merge_feed
 from ledgerlens.sources.tables import scan_feed, scan_transactions
 from ledgerlens.streaming import balances as stream
 from tests.conftest import data_dir
@@ -158,3 +158,23 @@ def test_streaming_balances_compaction(spark, tmp_path):
     assert _as_dict(stream.current_balances(spark, out, snaps)) == expected
     assert stream.compact_streaming_balances(spark, out, snaps, stream_stopped=True) == 4
     assert _as_dict(stream.current_balances(spark, out, snaps)) == expected
+
+
+def test_tables_stored_as_folders(spark, tmp_path):
+    """Streams read a table of several files as they read a single file."""
+    folder = str(tmp_path / "ingested")
+    ingest_transactions(spark, SMALL, target=folder)
+    ingest_feed(spark, SMALL, target=folder)
+    assert _as_dict(stream.streaming_balances_job(spark, folder)) == _as_dict(stream.streaming_balances_job(spark, SMALL))
+    assert _as_dict(stream.live_balances_job(spark, folder)) == _as_dict(stream.live_balances_job(spark, SMALL))
+
+
+def test_incomplete_ledger_copy_is_written_anew(spark, tmp_path):
+    run, feed = str(tmp_path / "run"), str(tmp_path / "feed")
+    scan_feed(spark, SMALL).write.parquet(feed)
+    half = stream.ledger_versions(scan_transactions(spark, SMALL)).where("txn_id % 2 = 0")
+    half.write.parquet(f"{run}/snapshots/upto=-1-interrupted")
+    (tmp_path / "run" / "snapshots" / "upto=-1-interrupted" / "_SUCCESS").unlink()
+    stream.start_live_balances(spark, SMALL, feed, run).awaitTermination()
+    expected = stream.balances_of(merge_feed(scan_transactions(spark, SMALL), scan_feed(spark, SMALL)))
+    assert _as_dict(stream.live_balance_view(spark, run)) == _as_dict(expected)
