@@ -90,7 +90,7 @@ def _frequencies(counts: DataFrame, languages: list[str], entries: int) -> tuple
     top = counts.groupBy("hash").agg(F.sum("n").alias("total"), *by_lang).orderBy(F.desc("total"), "hash").limit(entries).toArrow()
     hashes = top["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    found = np.array([top[f"n{j}"].to_numpy() for j in range(len(languages))], np.float64).reshape(len(languages), -1).T
+    found = np.array([top[f"n{j}"].to_numpy() for j in range(len(languages))], np.float64).reshape(len(languages), len(hashes)).T
     size = np.array([totals.get(lang, 0) for lang in languages]) + SMOOTHING * (len(hashes) + 1)
     return hashes[order], np.log((found[order] + SMOOTHING) / size)
 
