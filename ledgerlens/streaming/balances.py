@@ -8,9 +8,10 @@ batch id, and the current balances are each customer's row from the latest batch
 ``live_balances``: the ledger is read once into a version lookup (one row per transaction id);
 the delivery feed streams in. A keyed aggregate holds, per delivered transaction id, its newest
 version (owner and signed amount) in Spark's state store, and each micro-batch appends the ids it
-touched. Current balances replace each ledger row by its id's newest delivered version (so a
-correction that moves a transaction to another customer leaves the first customer's balance
-too, and a redelivery changes nothing) and sum per customer. ``compact_live_balances`` folds
+touched. Current balances start from stored totals per customer and exchange each delivered id's
+old version for its newest one (so a correction that moves a transaction to another customer
+leaves the first customer's balance too, and a redelivery changes nothing).
+``compact_live_balances`` folds
 the batches emitted so far into a snapshot, so the view of a long-running stream reads the
 snapshot and only the batches emitted after it; ``compact_streaming_balances`` does the same for
 the balance stream.
@@ -23,6 +24,8 @@ the same batch id, which the readers treat as one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,10 @@ from ledgerlens.sources.tables import Source, new_location, scan_feed, scan_tran
 
 #: Batch id that the ledger itself stands for among the snapshots of live balances.
 BEFORE_FIRST_BATCH = -1
+#: Up to so many newly delivered ids are broadcast to look up the versions they replace.
+BROADCAST_IDS = 1_000_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _balance_columns(balance) -> list:
@@ -196,12 +203,13 @@ def start_live_balances(
 
     On the first start the ledger's version lookup (one row per id) is written to ``run_dir`` as
     the snapshot before the first batch, so every later read of the balances sees the same
-    ledger. A restart reuses it if it is complete and writes it anew otherwise. Each micro-batch appends the ids whose newest version it touched, tagged with ``batch_id``.
+    ledger. A restart reuses it if it is complete and writes it anew otherwise. Each micro-batch
+    appends the ids whose newest version it touched, tagged with ``batch_id``. The state, one row
+    per delivered id, is kept in RocksDB, so it may outgrow the executors' memory.
     """
-    snapshots = f"{run_dir}/snapshots"
-    if _latest_snapshot(spark, snapshots) is None:
+    if _latest_snapshot(spark, f"{run_dir}/snapshots") is None:
         versions = ledger_versions(scan_transactions(spark, ledger))
-        versions.write.mode("errorifexists").parquet(_new_snapshot(snapshots, BEFORE_FIRST_BATCH))
+        _write_live_snapshot(spark, run_dir, versions, BEFORE_FIRST_BATCH)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -219,7 +227,22 @@ def start_live_balances(
         .option("checkpointLocation", f"{run_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's setting is restored."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def live_balance_view(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -228,15 +251,52 @@ def live_balance_view(spark: SparkSession, run_dir: str) -> DataFrame:
 
     The newest version of an id is the one from its latest batch, since the streaming state only
     ever moves forward; a re-run batch repeats identical rows under the same batch id. The view
-    starts from the newest complete snapshot of :func:`compact_live_balances`, if any, and reads
-    only the batches emitted after it.
+    starts from the customer totals of the newest complete snapshot. For each id delivered since,
+    the version in the snapshot is taken off its owner and the new one added to its owner, so
+    the ledger's versions are looked up but neither sorted nor summed again.
     """
     upto = _latest_snapshot(spark, f"{run_dir}/snapshots")
-    base = spark.read.parquet(_snapshot_path(spark, f"{run_dir}/snapshots", upto))
-    sums = _merged_versions(spark, run_dir, base, after=upto).groupBy("customer_id").agg(
-        F.sum("signed").alias("s")
+    totals = spark.read.parquet(_snapshot_path(spark, f"{run_dir}/snapshots", upto))
+    emitted = _emitted_versions(spark, run_dir, after=upto)
+    if emitted is not None:
+        delivered = _newest_versions(emitted)
+        ids = delivered.select("txn_id")
+        if emitted.count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        replaced = _snapshot_versions(spark, run_dir, upto).join(ids, "txn_id", "left_semi")
+        totals = totals.unionByName(_customer_totals(delivered)).unionByName(
+            _customer_totals(replaced, sign=-1)
+        )
+    current = totals.groupBy("customer_id").agg(F.sum("total").alias("s"), F.sum("txns").alias("n"))
+    return current.where(F.col("n") > 0).select(*_balance_columns(F.col("s")))
+
+
+def _customer_totals(versions: DataFrame, sign: int = 1) -> DataFrame:
+    """Per customer, the sum and number of transaction versions, both times ``sign``."""
+    return versions.groupBy("customer_id").agg(
+        (F.coalesce(F.sum("signed"), F.lit(0)) * sign).alias("total"),
+        (F.count(F.lit(1)) * sign).alias("txns"),
+    )
+
+
+def _write_live_snapshot(spark: SparkSession, run_dir: str, versions: DataFrame, upto: int) -> None:
+    """Write one version per transaction id, then the customer totals that complete the snapshot."""
+    totals_path = _new_snapshot(f"{run_dir}/snapshots", upto)
+    versions_path = _versions_path(run_dir, totals_path)
+    versions.write.mode("errorifexists").parquet(versions_path)
+    totals = _customer_totals(spark.read.parquet(versions_path))
+    totals.write.mode("errorifexists").parquet(totals_path)
+
+
+def _versions_path(run_dir: str, totals_path: str) -> str:
+    return f"{run_dir}/versions/{totals_path.rsplit('/', 1)[-1]}"
+
+
+def _snapshot_versions(spark: SparkSession, run_dir: str, upto: int) -> DataFrame:
+    """The transaction versions of the complete snapshot through batch ``upto``."""
+    return spark.read.parquet(
+        _versions_path(run_dir, _snapshot_path(spark, f"{run_dir}/snapshots", upto))
     )
-    return sums.select(*_balance_columns(F.coalesce(F.col("s"), F.lit(0))))
 
 
 def compact_live_balances(
@@ -256,9 +316,9 @@ def compact_live_balances(
     upto = _last_complete_batch(spark, f"{run_dir}/feed_versions", stream_stopped)
     if upto is None or upto <= done:
         return None if done in (None, BEFORE_FIRST_BATCH) else done
-    base = spark.read.parquet(_snapshot_path(spark, f"{run_dir}/snapshots", done))
-    merged = _merged_versions(spark, run_dir, base, after=done, upto=upto)
-    merged.write.mode("errorifexists").parquet(_new_snapshot(f"{run_dir}/snapshots", upto))
+    newest = _newest_versions(_emitted_versions(spark, run_dir, after=done, upto=upto))
+    kept = _snapshot_versions(spark, run_dir, done).join(newest, "txn_id", "left_anti")
+    _write_live_snapshot(spark, run_dir, kept.unionByName(newest), upto)
     return upto
 
 
@@ -303,26 +363,23 @@ def _last_complete_batch(
     return upto if upto >= 0 else None
 
 
-def _merged_versions(
-    spark: SparkSession,
-    run_dir: str,
-    base: DataFrame,
-    after: int | None = None,
-    upto: int | None = None,
-) -> DataFrame:
-    """``base`` with each id replaced by its newest version from batches in ``(after, upto]``."""
+def _emitted_versions(
+    spark: SparkSession, run_dir: str, after: int, upto: int | None = None
+) -> DataFrame | None:
+    """What the batches in ``(after, upto]`` emitted, None if there was no batch yet."""
     versions_path = f"{run_dir}/feed_versions"
     if not _exists(spark, versions_path):
-        return base
-    emitted = spark.read.parquet(versions_path)
-    if after is not None:
-        emitted = emitted.where(F.col("batch_id") > after)
-    if upto is not None:
-        emitted = emitted.where(F.col("batch_id") <= upto)
+        return None
+    emitted = spark.read.parquet(versions_path).where(F.col("batch_id") > after)
+    return emitted if upto is None else emitted.where(F.col("batch_id") <= upto)
+
+
+def _newest_versions(emitted: DataFrame) -> DataFrame:
+    """Each id's version from its latest batch."""
     newest = emitted.groupBy("txn_id").agg(
         F.max_by(F.struct("customer_id", "signed"), "batch_id").alias("v")
-    ).select("txn_id", "v.customer_id", "v.signed")
-    return base.join(newest, "txn_id", "left_anti").unionByName(newest)
+    )
+    return newest.select("txn_id", "v.customer_id", "v.signed")
 
 
 def live_balances_job(spark: SparkSession, source: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from ledgerlens.sources.ingest import ingest_feed, ingest_transactions, merge_feed
+from ledgerlens.sources.schemas import FEED_SCHEMA, LEDGER_SCHEMA
 from ledgerlens.sources.tables import scan_feed, scan_transactions
 from ledgerlens.streaming import balances as stream
 from tests.conftest import data_dir
@@ -130,6 +132,29 @@ def test_live_balances_compaction(spark, tmp_path):
     assert "GreaterThan(batch_id,4)" in plan
 
 
+def test_live_balances_read_does_not_shuffle_the_ledger(spark, tmp_path):
+    run, feed = str(tmp_path / "run"), str(tmp_path / "feed")
+    scan_feed(spark, SMALL).write.parquet(feed)
+    setting = spark.conf.get(stream.STATE_STORE, None)
+    stream.start_live_balances(spark, SMALL, feed, run).awaitTermination()
+    assert spark.conf.get(stream.STATE_STORE, None) == setting
+    plan = stream.live_balance_view(spark, run)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [txn_id" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_live_balances_drop_customers_without_transactions(spark, tmp_path):
+    # Made-up rows: customer 1's only transaction turns out to be customer 2's.
+    day, now = dt.date(2020, 1, 5), dt.datetime(2020, 1, 6)
+    ledger = spark.createDataFrame([(1, 1, day, "deposit", 100), (2, 3, day, "deposit", None)], LEDGER_SCHEMA)
+    run, feed = str(tmp_path / "run"), str(tmp_path / "feed")
+    spark.createDataFrame([(1, 2, day, "deposit", 70, now)], FEED_SCHEMA).write.parquet(feed)
+    stream.start_live_balances(spark, ledger, feed, run).awaitTermination()
+    assert _as_dict(stream.live_balance_view(spark, run)) == {2: (70, 70), 3: (0, 0)}
+    stream.compact_live_balances(spark, run, stream_stopped=True)
+    assert _as_dict(stream.live_balance_view(spark, run)) == {2: (70, 70), 3: (0, 0)}
+
+
 def test_streaming_balances_compaction(spark, tmp_path):
     ledger = scan_transactions(spark, SMALL)
     staged = _split(ledger, str(tmp_path / "staged"), 5, seed=6)
