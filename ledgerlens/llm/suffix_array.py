@@ -24,17 +24,16 @@ def suffix_array(symbols: list[int]) -> list[int]:
         group[suffix] = start
         size[start] += 1
 
-    before = [-2] * n
+    before = [-1] * n
     high = n
     while high:
         start = group[order[high - 1]]
         pointed: dict[int, int] = {}
-        for at in range(start, high):
-            suffix = order[at]
+        # From left to right, every pointer that the search follows is already set.
+        for suffix in sorted(order[start:high]):
             lower = suffix - 1
             while lower >= 0 and group[lower] >= start:
-                known = before[lower]
-                lower = lower - 1 if known == -2 else known
+                lower = before[lower]
             before[suffix] = lower
             if lower >= 0:
                 pointed[lower] = pointed.get(lower, 0) + 1
