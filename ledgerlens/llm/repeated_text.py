@@ -3,8 +3,8 @@
 Every string of the wanted width is looked up under the smallest hash of the short strings in
 it. Equal strings have equal smallest hashes, so neighbouring positions with the same one
 form a stretch of text, and only stretches under one hash have to be compared. Equal stretches
-are compared once. Different ones are sorted together by a suffix array over their words, and
-common prefixes in its order show which strings repeat.
+are compared once. Different ones are sorted together by a suffix array over tokens of
+a few words, and common prefixes in its order show which strings repeat.
 """
 
 import re
@@ -22,11 +22,12 @@ WIDTH = 200
 #: Length of the short strings whose hashes are compared.
 SHORT = 32
 #: Text that one suffix array sorts, about.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
 #: A hash with more text than this is not sorted in one task; its strings are counted instead.
 HEAVY_BYTES = 8 << 20
-#: A word with what follows it up to the next word.
-WORD = re.compile(rb"[A-Za-z0-9\x80-\xff]+[^A-Za-z0-9\x80-\xff]*|[^A-Za-z0-9\x80-\xff]+")
+#: A token starts at each word that begins with a to f, a digit or a byte outside ASCII. The two bytes
+#: around a start decide it, so equal strings are cut alike, and there are fewer suffixes than words.
+TOKEN = re.compile(rb"(?s).+?(?:(?<=[^A-Za-z0-9\x80-\xff])(?=[a-fA-F0-9\x80-\xff])|\Z)")
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,8 +57,7 @@ def _stretches(docs: DataFrame, width: int) -> DataFrame:
                 if len(data) < width:
                     continue
                 hashes = Hashes(data)
-                at = np.arange(len(data) - SHORT + 1)
-                short = hashes.of(at, at + SHORT)
+                short = hashes.of(slice(0, len(data) - SHORT + 1), slice(SHORT, None))
                 least = _smallest(short, inside)
                 first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
                 count = np.diff(np.append(first, len(least)))
@@ -124,10 +124,10 @@ def _sorted_repeats(parts: list[bytes], tokens: list[list[bytes]], width: int) -
 
 def repeated_strings(parts: list[bytes], width: int = WIDTH) -> list[np.ndarray]:
     """For each part, the starts of its strings of ``width`` bytes that occur twice in all parts."""
-    tokens = [WORD.findall(p) for p in parts]
+    tokens = [TOKEN.findall(p) for p in parts]
     bounds = np.cumsum([0] + [len(p) for p in parts])
     repeats = _sorted_repeats(parts, tokens, width)
-    # Strings within one long word have no token start inside; there, every byte is a token.
+    # Strings within one long token have no token start inside; there, every byte is a token.
     long = [k for k, part in enumerate(tokens) if max(map(len, part), default=0) >= width]
     if long:
         more = _sorted_repeats([parts[k] for k in long], [[bytes([b]) for b in parts[k]] for k in long], width)

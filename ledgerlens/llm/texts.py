@@ -85,7 +85,7 @@ class Hashes:
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)], out=self.sums[1:])
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         """Hash of each part ``start:end``; equal parts have equal hashes wherever they are."""
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
