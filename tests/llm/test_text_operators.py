@@ -3,8 +3,10 @@
 import collections
 import hashlib
 import os
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -181,8 +183,21 @@ def test_language_model_scores(spark):
     assert found[2][:2] == (3, 1)
     assert found[3] == found[4]
     assert found[3][:2] == (1, 1)
-    by_near, by_far, total = model.tables
-    assert sum(2.718281828459045 ** (by_near[2] + by_far[3] - total[2, 3])) == pytest.approx(1, abs=1e-3)
+    every = np.arange(len(model.counts))
+    assert np.exp(model.log_probabilities(every, every * 0 + 2, every * 0 + 3)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_tells_thousands_of_words_apart(spark):
+    # Two made-up vocabularies that no text mixes.
+    pick = random.Random(1)
+    words = [[f"{kind}{i}" for i in range(1500)] for kind in ("red", "blue")]
+    learned = spark.createDataFrame([(" ".join(pick.choices(words[i % 2], k=200)),) for i in range(8000)], "text string")
+    counts = language_model.word_counts(learned)
+    model = language_model.fit_language_model(learned, counts)
+    tests = [f"{words[a][i - 1]} {words[a][i - 2]} {words[b][i]}" for i in range(1500) for a in (0, 1) for b in (0, 1)]
+    score = by_id(language_model.score_texts(documents(spark, tests), model, counts), "score")
+    fits = [score[i] + score[i + 3] > score[i + 1] + score[i + 2] + 0.2 for i in range(0, len(tests), 4)]
+    assert sum(fits) > 0.95 * len(fits)
 
 
 def test_secrets_by_place_and_owner(spark):
