@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.texts import Slice, map_rows, mix, read_documents, windows, words
+from ledgerlens.llm.texts import Slice, map_rows, mix, number_rows, read_documents, windows, words
 from ledgerlens.sources.tables import write_table
 
 WORDS = 5
@@ -176,9 +176,16 @@ def link_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each class, with all its columns."""
-    kept = link_near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each class, with all its columns: the one with the smallest ``doc_id``.
+
+    Rows that repeat a ``doc_id`` are compared like any others. Of a class, a row without
+    ``doc_id`` stays only if no row has one. All rows without words stay.
+    """
+    rows = number_rows(docs)
+    classes = link_near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "key")
+    ranked = rows.select("key", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key").alias("rank")).join(classes, "key")
+    kept = ranked.groupBy("class_id").agg(F.min("rank")["key"].alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def mask_live_secrets(docs: DataFrame) -> DataFrame:
     # Longer values first, so that none is left in part by a shorter one inside it.
     ordered = F.array_sort("_values", lambda a, b: F.char_length(b) - F.char_length(a))
     masked = F.aggregate(ordered, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    joined = docs.join(live, docs["doc_id"] == live["_id"], "left")
+    joined = docs.join(live, docs["doc_id"].eqNullSafe(live["_id"]), "left")
     return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
 
 

@@ -12,10 +12,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
-from ledgerlens.sources.tables import table_path
+from ledgerlens.sources.tables import table_path, write_table
 
 #: Rows handed to Python code at a time, so long texts do not pile up in a worker's memory.
 ROWS = 128
@@ -30,6 +31,15 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(table_path(folder, name))
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """A written table ``key, row``: a number of its own for each row, and the row as a struct.
+
+    It tells rows apart that repeat a ``doc_id`` or have none.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row"))
+    return write_table(docs.sparkSession, rows, "numbered_rows")
+
+
 def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[[dict], dict]], rows: int = ROWS) -> DataFrame:
     """Apply Python code to slices of ``df`` of so many rows.
 

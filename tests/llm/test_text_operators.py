@@ -178,6 +178,26 @@ def test_language_model_scores(spark):
     model = language_model.fit_language_model(learned, counts)
     tests = ["The cat sat on the old mat", "mat old the on sat cat The", "unseen words", *ODD]
     found = by_id(language_model.score_texts(documents(spark, tests), model, counts).drop("n_words"), "n_tokens", "n_known", "base_score", "score")
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c, d = (sentence(i, 100) for i in range(4))
+    rows = [(1, a, "x"), (1, a, "y"), (2, b, "x"), (2, c, "x"), (3, b, "x"), (None, d, "x"), (None, d, "x"), (None, a, "x"), (None, "", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, row string")
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = collections.Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    assert found == collections.Counter([(1, a), (2, b), (2, c), (None, d), (None, ""), (None, None)])
+
+
+def test_later_stages_reach_rows_without_id(spark):
+    item = sentence(7, 40)
+    docs = spark.createDataFrame([(None, item), (None, sentence(8)), (1, item), (1, sentence(9))], "doc_id int, text string")
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert {r["text"] for r in decontamination.without_benchmark_items(docs, items).collect()} == {sentence(8), sentence(9)}
+    # The password is made up for this test.
+    secret = spark.createDataFrame([(None, "password: 'Zx9Kq27LmPw4'", "a/b")], "doc_id int, text string, source string")
+    assert "Zx9Kq27LmPw4" not in secret_scan.mask_live_secrets(secret).first()["text"]
+
+
     assert found[0][2] == pytest.approx(found[1][2])  # the same words
     assert found[0][3] > found[1][3]  # in a likelier order
     assert found[2][:2] == (3, 1)
