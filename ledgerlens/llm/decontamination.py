@@ -1,10 +1,10 @@
 """Find documents that contain benchmark items, also with other numbers, names or units.
 
-Texts are cut into tokens. Numbers, units after a number, and capitalised words inside a
-sentence become typed placeholders, so "Anna buys 3 kg" and "Otto buys 12 kg" share one
-template. Windows of five template tokens are hashed and joined. A match counts if it follows
-the item in order and its slots agree: each value of the item stands for one value in the
-document everywhere.
+Texts are cut into tokens. Numbers, units after a number, and capitalised words become typed
+placeholders, so "Anna buys 3 kg" and "Otto buys 12 kg" share one template. The first word of a
+sentence may be a name or not, so each text is read both ways. Windows of five template tokens
+are hashed and joined. A match counts if it follows the item in order and its slots agree: each
+value of the item stands for one value in the document everywhere.
 
 Before the join, documents drop the windows that no item has, by a bitmap of fixed size.
 """
@@ -13,14 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerlens.llm.texts import DIGIT, OTHER, STOP, Hashes, Slice, map_rows, read_documents, windows
+from ledgerlens.llm.texts import DIGIT, OTHER, STOP, Hashes, Slice, map_rows, number_rows, read_documents, windows
 from ledgerlens.sources.tables import write_table
 
 WINDOW = 5
 #: Share of an item's windows that a document has to contain.
 COVERAGE = 0.8
-#: Ordinary words that a match with changed slots must contain.
+#: Ordinary words that make a match with changed slots certain. With fewer, all of the item has to
+#: match, and at least half of its distinct tokens must be ordinary words.
 LITERALS = 8
 #: A match may shift by about so many tokens where words were added or left out.
 DRIFT = 8
@@ -40,11 +42,12 @@ def _unit_hashes() -> np.ndarray:
     return Hashes(part.lower).of(np.concatenate([[0], part.ends[:-1]]), part.ends - 1)
 
 
-def templates(part: Slice, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Value, template and text number of every token of a slice of texts.
+def templates(part: Slice, units: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Values of every token of a slice of texts in both readings, and its text number.
 
     Values are hashes of the tokens in lower case whose last two bits give the kind of slot, or
-    0 for ordinary words. In the template, slots have only their kind.
+    0 for ordinary words. Capitalised first words of sentences are ordinary words in the first
+    reading and names in the second.
     """
     codes, classes = part.codes, part.classes.copy()
     inner = ((codes[1:-1] == ord(".")) | (codes[1:-1] == ord(","))) & (classes[:-2] == DIGIT) & (classes[2:] == DIGIT)
@@ -59,22 +62,29 @@ def templates(part: Slice, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     first = np.concatenate([[True], stops[start[1:]] > stops[end[:-1]]])[: len(start)]
     title = (part.lower[start] != codes[start]) & (capitals[end] - capitals[start] == 1) & (end - start > 1)
     unit = after_number[: len(start)] & ~number & np.isin(hashes, units)
-    kind = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(title & ~first, _NAME, _WORD))).astype(np.uint64)
-    values = (hashes & ~np.uint64(3)) | kind
-    return values, np.where(kind == _WORD, values, kind), part.text_of(start)
+    readings = []
+    for names in (title & ~first, title):
+        kind = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(names, _NAME, _WORD))).astype(np.uint64)
+        readings.append((hashes & ~np.uint64(3)) | kind)
+    return readings, part.text_of(start)
 
 
 def _windows(df: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Rows ``key, pos, n, hash, tokens`` for each window, or for those that the bitmap has."""
-    kind = df.schema[key].dataType.simpleString()
+    """Rows ``key, reading, pos, n, hash, tokens`` for each window, or for those that the bitmap has."""
+    kind, key_type = df.schema[key].dataType.simpleString(), to_arrow_type(df.schema[key].dataType)
     shared = df.sparkSession.sparkContext.broadcast(bitmap)
 
     def start():
         units, bits = _unit_hashes(), shared.value
 
         def work(rows: dict) -> dict:
-            values, forms, text = templates(Slice(rows["text"]), units)
-            hashes, at = windows(forms, text, WINDOW)
+            readings, text = templates(Slice(rows["text"]), units)
+            parts = [found(rows[key], k, values, text) for k, values in enumerate(readings)]
+            return {c: pa.concat_arrays([p[c] for p in parts]) for c in parts[0]}
+
+        def found(keys: list, reading: int, values: np.ndarray, text: np.ndarray) -> dict:
+            slot = values & np.uint64(3)
+            hashes, at = windows(np.where(slot == _WORD, values, slot), text, WINDOW)
             of = text[at]
             first = np.searchsorted(of, of)
             count = np.searchsorted(of, of, side="right") - first
@@ -85,16 +95,17 @@ def _windows(df: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataF
                 keep = np.arange(len(at))
             tokens = values[at[keep][:, None] + np.arange(WINDOW)].view(np.int64).ravel()
             return {
-                key: [rows[key][i] for i in of[keep]],
-                "pos": keep - first[keep],
-                "n": count[keep],
-                "hash": hashes[keep].view(np.int64),
+                key: pa.array([keys[i] for i in of[keep]], key_type),
+                "reading": pa.array(np.full(len(keep), reading, np.int32)),
+                "pos": pa.array(keep - first[keep]),
+                "n": pa.array(count[keep]),
+                "hash": pa.array(hashes[keep].view(np.int64)),
                 "tokens": pa.ListArray.from_arrays(np.arange(len(keep) + 1, dtype=np.int32) * WINDOW, tokens),
             }
 
         return work
 
-    return map_rows(df.select(key, "text"), f"{key} {kind}, pos bigint, n bigint, hash bigint, tokens array<bigint>", start)
+    return map_rows(df.select(key, "text"), f"{key} {kind}, reading int, pos bigint, n bigint, hash bigint, tokens array<bigint>", start)
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
@@ -117,24 +128,25 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     items = write_table(spark, _windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id"), "benchmark_windows")
-    theirs = items.select("item_id", F.col("pos").alias("item_pos"), "n", "hash", F.col("tokens").alias("item_tokens"))
+    theirs = items.select("item_id", "reading", F.col("pos").alias("item_pos"), "n", "hash", F.col("tokens").alias("item_tokens"))
     ours = _windows(docs, "doc_id", _bitmap(items)).drop("n")
     # Each pair of windows lies in two overlapping bands of the shift between both texts.
     shift = F.col("pos") - F.col("item_pos")
-    pairs = ours.join(theirs, "hash").withColumn(
+    pairs = ours.join(theirs, ["hash", "reading"]).withColumn(
         "band", F.explode(F.array(F.floor(shift / DRIFT) * 2, F.floor((shift + DRIFT // 2) / DRIFT) * 2 + 1))
     )
     same = F.col("tokens") == F.col("item_tokens")
-    bands = pairs.groupBy("doc_id", "item_id", "n", "band").agg(
+    bands = pairs.groupBy("doc_id", "item_id", "n", "band", "reading").agg(
         F.count_distinct("item_pos").alias("found"),
         F.count_distinct(F.when(same, F.col("item_pos"))).alias("same"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_tokens", "tokens")))).alias("slots"),
     )
-    item, doc = F.col("slots.item_tokens"), F.col("slots.tokens")
-    consistent = (F.size("slots") == F.size(F.array_distinct(item))) & (F.size("slots") == F.size(F.array_distinct(doc)))
-    literals = F.size(F.filter(F.array_distinct(item), lambda t: t.bitwiseAND(3) == 0))
+    item = F.array_distinct("slots.item_tokens")
+    consistent = F.size("slots") == F.size(item)
+    literals = F.size(F.filter(item, lambda t: t.bitwiseAND(3) == 0))
+    certain = (literals >= LITERALS) | ((F.col("found") == F.col("n")) & (2 * literals >= F.size(item)))
     copied = F.col("same") >= COVERAGE * F.col("n")
-    changed = (F.col("found") >= COVERAGE * F.col("n")) & consistent & (literals >= LITERALS)
+    changed = (F.col("found") >= COVERAGE * F.col("n")) & consistent & certain
     return (
         bands.where(copied | changed)
         .groupBy("doc_id", "item_id")
@@ -144,8 +156,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    found = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    found = find_benchmark_items(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

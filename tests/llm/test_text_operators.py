@@ -73,6 +73,21 @@ def test_quality_measures_and_verdicts(spark):
     docs = documents(spark, texts)
     found = by_id(quality.measures(docs.select("doc_id", "text")), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     for i, text in enumerate(texts):
+def test_benchmark_questions_with_names_first_equal_values_and_few_words(spark):
+    tom = "Tom has 3 apples. Tom buys 5 more. Tom gives 2 to Ann. How many apples does Tom have left?"
+    items = spark.createDataFrame([(1, tom), (2, "What is 15 percent of 240?")], "item_id int, text string")
+    texts = [
+        sentence(1) + ". " + tom.replace("Tom", "Eve"),
+        tom.replace("3", "4").replace("5", "4"),
+        tom.replace("Tom buys", "Eve buys").replace("3", "7"),
+        sentence(2) + ". What is 20 percent of 300? " + sentence(3),
+        "It was 20 percent of 300. What is it?",
+        tom.lower(),
+    ]
+    found = by_id(decontamination.find_benchmark_items(documents(spark, texts), items), "item_id")
+    assert {i: found.get(i) for i in range(5)} == {0: 1, 1: 1, 2: None, 3: 2, 4: None}
+
+
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         lines = collections.Counter(line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line))
         runs = list(zip(words, words[1:], words[2:]))
