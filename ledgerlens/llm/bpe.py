@@ -11,7 +11,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,14 +32,26 @@ _SPACE, _LETTER, _SIGN, _NUMBER, _SPECIAL = range(5)
 _FIRST_SPECIAL = 0xD800  # surrogates stand for special tokens: no valid text has them
 
 
-@lru_cache(1)
-def _classes() -> np.ndarray:
-    """Class of each character; those beyond the table are letters, as nearly all of them are."""
+def _by_category(codes: Iterable[int]) -> np.ndarray:
     of = {"L": _LETTER, "N": _NUMBER, "Z": _SPACE}
-    classes = np.array([of.get(unicodedata.category(chr(c))[0], _SIGN) for c in range(CODES)], np.uint8)
+    return np.array([of.get(unicodedata.category(chr(c))[0], _SIGN) for c in codes], np.uint8)
+
+
+@lru_cache(1)
+def _table() -> np.ndarray:
+    """Class of each character below ``CODES``."""
+    classes = _by_category(range(CODES))
     classes[[*range(9, 14), 0x85]] = _SPACE
     classes[_FIRST_SPECIAL : 0xE000] = _SPECIAL
-    classes[-1] = _LETTER
+    return classes
+
+
+def _classes(codes: np.ndarray) -> np.ndarray:
+    """Class of each character; the few distinct ones beyond the table are looked up one by one."""
+    classes = _table()[np.minimum(codes, CODES - 1)]
+    if len(high := np.flatnonzero(codes >= CODES)):
+        distinct, which = np.unique(codes[high], return_inverse=True)
+        classes[high] = _by_category(distinct.tolist())[which]
     return classes
 
 
@@ -120,7 +132,7 @@ class BytePairEncoder:
         texts = [self._normal(t) for t in texts]
         part = Slice(texts)
         codes = part.codes
-        classes = _classes()[np.minimum(codes, CODES - 1)]
+        classes = _classes(codes)
         # Letters, and runs of signs, are one piece; each number and special token is its own.
         single = classes >= _NUMBER
         edge = np.flatnonzero((np.diff(classes, prepend=_SPACE) != 0) | single)

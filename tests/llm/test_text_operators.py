@@ -263,3 +263,5 @@ def test_token_ids_equal_the_library(spark):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert hashlib.sha256(str(found[i][0]).encode()).digest() == hashlib.sha256(str(ids).encode()).digest()
         assert found[i][1] == library.decode(ids, skip_special_tokens=False)
+    # A flag made of tag characters, a name with a variation selector, and rare ideographs.
+    texts += ["go \U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f!", "葛\U000e0100城市", "𠮷野家 𠮷a"]
