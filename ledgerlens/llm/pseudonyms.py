@@ -28,13 +28,15 @@ MAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 START = re.compile(r"[\d+(A-Z](?<![\w.].)(?:(?<=[\d+(])|(?=[A-Z]\d\d))", re.DOTALL)
 VALUE = re.compile(
     r"(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
-    r"|(?P<iso>\d{4}-\d\d-\d\d)(?![\w-])"
+    r"|(?P<iso>\d{4}(?P<mark>[-/])\d\d(?P=mark)\d\d)(?:(?=[Tt]\d\d)|(?![\w-]))"
     r"|(?P<day>\d{1,2}(?P<sep>[./])\d{1,2}(?P=sep)\d{4})(?!\w)"
     r"|(?P<identity>\d{3}-\d\d-\d{4})(?![\w-])"
     r"|(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}|\(\d{3}\) ?\d{3}-\d{4})(?![\w-])"
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
 )
+#: Phone numbers without country code and brackets, where no other value is.
+NATIONAL = re.compile(r"(?P<phone>(?:1[ .-])?\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|0\d{1,4}(?:[ /-]\d{2,8}){1,4})(?![\w-])")
 
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -110,8 +112,8 @@ def replace_value(kind: str, text: str, key: bytes) -> str:
     if kind == "address" and all(int(p) < 256 for p in text.split(".")):
         new = pseudonym(int.from_bytes(bytes(map(int, text.split(".")))), 1 << 32, key)
         return ".".join(map(str, new.to_bytes(4)))
-    if kind == "iso" and (new := _day(*map(int, text.split("-")), key)):
-        return new.isoformat()
+    if kind == "iso" and (new := _day(int(text[:4]), int(text[5:7]), int(text[8:]), key)):
+        return new.isoformat().replace("-", text[4])
     if kind == "day":
         mark = re.search(r"\D", text)[0]
         a, b, year = map(int, text.split(mark))
@@ -123,8 +125,9 @@ def replace_value(kind: str, text: str, key: bytes) -> str:
         body = _letters(text[4:], key)
         check = 98 - _mod97(f"{text[:2]}00{body.replace(' ', '')}")
         return f"{text[:2]}{check:02}{body}"
-    if kind == "phone" and 8 <= len(digits) <= 15:
-        country = re.match(r"\+\d{1,3}(?!\d)|", text)[0]
+    if kind == "phone" and (8 if text[0] in "+(" else 9) <= len(digits) <= 15:
+        # The prefix stays, so a number has the same pseudonym with and without it.
+        country = re.match(r"\+\d{1,3}(?!\d)|1(?=[ .-])|0|", text)[0]
         return country + _letters(text[len(country) :], key)
     if kind == "identity" and digits[:3] not in ("000", "666") and digits[0] != "9" and int(digits[3:5]) and int(digits[5:]):
         return _letters(text, key)
@@ -138,7 +141,9 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
         text, count = MAIL.subn(lambda m: replace_value("mail", m[0], key), text)
     for start in START.finditer(text):
         at = start.start()
-        if at >= done and (found := VALUE.match(text, at)):
+        for pattern in (VALUE, NATIONAL):
+            if at < done or not (found := pattern.match(text, at)):
+                continue
             kind = next(k for k, v in found.groupdict().items() if v)
             new = replace_value(kind, found[0], key)
             if new != found[0]:

@@ -121,6 +121,7 @@ def test_pseudonyms_keep_format_and_links(spark):
 
 @pytest.mark.parametrize("size", [1, 2, 10, 1000])
 def test_pseudonyms_are_a_permutation(size):
+    values += ["1985-03-12T08:30:00Z", "1985/03/12", "212-555-0187", "1 212 555 0187", "030 1234567"]
     new = [pseudonyms.pseudonym(v, size, KEY) for v in range(size)]
     assert sorted(new) == list(range(size))
     assert size == 1 or all(a != b for a, b in enumerate(new))
@@ -134,6 +135,10 @@ def near_copies():
 
 
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
+    linked = [pseudonyms.replace_values(v, KEY)[0] for v in ("+1 212-555-0187", "1-212-555-0187", "212-555-0187", "(212) 555-0187")]
+    assert len({re.sub(r"\D", "", v)[-10:] for v in linked}) == 1
+    dates = [pseudonyms.replace_values(v, KEY)[0] for v in ("1985-03-12T08:30", "1985/03/12", "1985-03-12")]
+    assert {v[:10].replace("/", "-") for v in dates} == {dates[2]}
     texts = near_copies()
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := re.findall(r"\w+", (t or "").lower())) else set() for t in texts]
     similar = [[j for j, b in enumerate(sets) if i != j and a and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
