@@ -39,7 +39,8 @@ RULES = [
     Rule("word length", "word_chars NOT BETWEEN 2.5 * n_words AND 15 * n_words"),
     Rule("repeated lines", "n_dup_lines > greatest(3, 0.3 * size(split(text, '\\n')))"),
     Rule("capitals", "char_length(regexp_replace(text, '[^A-Z]', '')) > 0.4 * word_chars"),
-    Rule("letters", "char_length(regexp_replace(text, '[^\\\\p{L}]', '')) < 0.6 * word_chars"),
+    # Vowel signs of many scripts are marks.
+    Rule("letters", "char_length(regexp_replace(text, '[^\\\\p{L}\\\\p{M}]', '')) < 0.6 * word_chars"),
     Rule("bullets", "regexp_count(text, '(?m)^\\\\s*[-*•]') > 0.9 * size(split(text, '\\n'))"),
     Rule("ellipses", "regexp_count(text, '(?m)(\\\\.\\\\.\\\\.|…)\\\\s*$') > 0.3 * size(split(text, '\\n'))"),
 ]

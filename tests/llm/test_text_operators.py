@@ -108,6 +108,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     docs = documents(spark, [f"a {v}, b {v}." for v in values] + plain + ODD)
     found = by_id(docs.select("doc_id", pseudonyms.pseudonymize("text", KEY).alias("p")).select("doc_id", "p.*"), "text", "replaced")
     for i, value in enumerate(values):
+def test_texts_with_vowel_signs_are_letters(spark):
+    hindi = "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। (1948, 1)"
+    tamil = "மனிதப் பிறிவியினர் சகலரும் சுதந்திரமாகவே பிறக்கின்றனர்; அவர்கள் மதிப்பிலும், உரிமைகளிலும் சமமானவர்கள். (1948, 1)"
+    texts = [hindi, tamil, "12:30 (45) 7, 8 = 9; ab cd"]
+    measured = quality.measures(documents(spark, texts))
+    assert by_id(measured.select("doc_id", quality.rejected_by(quality.RULES).alias("rule")).where("doc_id < 2"), "rule") == {0: None, 1: None}
+    letters = [rule for rule in quality.RULES if rule.name == "letters"]
+    assert by_id(measured.select("doc_id", quality.rejected_by(letters).alias("rule")), "rule") == {0: None, 1: None, 2: "letters"}
+
+
         text, count = found[i]
         first, second = re.fullmatch(r"a (.*), b (.*)\.", text).groups()
         assert (first, count) == (second, 2)
