@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.texts import LETTER, ROWS, Hashes, Slice, find, map_rows, ranges, read_documents
 
 LONGEST_GRAM = 5
-#: Labelled rows that a model is fitted on, about; a larger table is sampled by ``doc_id``.
+#: Labelled rows of each language that a model is fitted on, about; of more, a sample by ``doc_id``.
 FIT_ROWS = 10_000
+#: Steps in which the share of a sample is given.
+SHARES = 1 << 40
 #: Words, and n-grams, that a model keeps: the most frequent ones.
 MODEL_ENTRIES = 200_000
 #: Added to every count.
@@ -84,10 +86,15 @@ def _count():
 
 
 def _frequencies(counts: DataFrame, languages: list[str], entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the most frequent items, sorted, and their log frequency in each language."""
+    """Hashes of the most frequent items, sorted, and their log frequency in each language.
+
+    An item ranks by its share of the language that uses it most, so small languages keep theirs.
+    """
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{j}") for j, lang in enumerate(languages)]
-    top = counts.groupBy("hash").agg(F.sum("n").alias("total"), *by_lang).orderBy(F.desc("total"), "hash").limit(entries).toArrow()
+    top = counts.groupBy("hash").agg(F.sum("n").alias("total"), *by_lang)
+    shares = F.array(F.lit(0.0), *[F.col(f"n{j}") / max(1, totals.get(lang, 0)) for j, lang in enumerate(languages)])
+    top = top.orderBy(F.desc(F.array_max(shares)), "hash").limit(entries).toArrow()
     hashes = top["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     found = np.array([top[f"n{j}"].to_numpy() for j in range(len(languages))], np.float64).reshape(len(languages), len(hashes)).T
@@ -98,14 +105,15 @@ def _frequencies(counts: DataFrame, languages: list[str], entries: int) -> tuple
 def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS, entries: int = MODEL_ENTRIES) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs`` (columns ``doc_id, text, lang``).
 
-    Rows without a language or text teach nothing. Of more than ``fit_rows`` labelled rows, a
-    share that makes about so many is used, chosen by a hash of ``doc_id``. With no labelled
-    row the model knows no language and every text is undetermined.
+    Rows without a language or text teach nothing. Of a language with more than ``fit_rows``
+    rows, a share that makes about so many is used, chosen by a hash of ``doc_id``; of others,
+    every row. With no labelled row the model knows no language and every text is undetermined.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    share = fit_rows / max(1, labelled.count(), fit_rows)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    large = labelled.groupBy("lang").count().where(F.col("count") > fit_rows).collect()
+    if large:
+        limits = F.create_map(*[F.lit(v) for r in large for v in (r["lang"], fit_rows * SHARES // r["count"])])
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) < F.coalesce(limits[F.col("lang")], F.lit(SHARES)))
     counts = map_rows(labelled.select("text", "lang"), "lang string, size int, hash bigint, n bigint", _count)
     counts = counts.groupBy("lang", "size", "hash").agg(F.sum("n").alias("n")).persist()
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())

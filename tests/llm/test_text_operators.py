@@ -52,6 +52,13 @@ def test_languages_of_held_out_texts(spark):
     assert df.select(language_id.predict_language(df, nothing)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_small_languages_are_learned_beside_large_ones(spark):
+    rows = [(i, sentence(i, 30), "en") for i in range(3000)] + [(i, "talo katu vesi kivi puu lintu kala metsä", "fi") for i in range(3000, 3003)]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"), fit_rows=100)
+    df = spark.createDataFrame([("kala ja lintu metsä", "fi"), (sentence(5000, 30), "en"), ("talo vesi", "fi")], "text string, want string")
+    assert [r for r in df.select("want", language_id.predict_language(df, model)["lang"]).collect() if r[0] != r[1]] == []
+
+
 def test_benchmark_items_with_other_values_are_found(spark):
     item = "On Monday the farmer Anna sells 3 kg of apples and 12 pears. How many apples does Anna have left after 3 days?"
     other = item.replace("Anna", "Otto").replace("3", "7").replace("12", "40").replace("kg", "tons")
@@ -66,13 +73,6 @@ def test_benchmark_items_with_other_values_are_found(spark):
     assert decontamination.find_benchmark_items(docs.limit(0), items.limit(0)).count() == 0
 
 
-def test_quality_measures_and_verdicts(spark):
-    good = sentence(1, 120) + ".\n" + sentence(2, 90)
-    symbols = " ".join(w + "#" for w in good.split())
-    texts = [good, symbols, "same line again\n" * 40, "one two three four " * 20, *ODD]
-    docs = documents(spark, texts)
-    found = by_id(quality.measures(docs.select("doc_id", "text")), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    for i, text in enumerate(texts):
 def test_benchmark_questions_with_names_first_equal_values_and_few_words(spark):
     tom = "Tom has 3 apples. Tom buys 5 more. Tom gives 2 to Ann. How many apples does Tom have left?"
     items = spark.createDataFrame([(1, tom), (2, "What is 15 percent of 240?")], "item_id int, text string")
@@ -88,6 +88,13 @@ def test_benchmark_questions_with_names_first_equal_values_and_few_words(spark):
     assert {i: found.get(i) for i in range(5)} == {0: 1, 1: 1, 2: None, 3: 2, 4: None}
 
 
+def test_quality_measures_and_verdicts(spark):
+    good = sentence(1, 120) + ".\n" + sentence(2, 90)
+    symbols = " ".join(w + "#" for w in good.split())
+    texts = [good, symbols, "same line again\n" * 40, "one two three four " * 20, *ODD]
+    docs = documents(spark, texts)
+    found = by_id(quality.measures(docs.select("doc_id", "text")), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    for i, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         lines = collections.Counter(line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line))
         runs = list(zip(words, words[1:], words[2:]))
@@ -101,13 +108,6 @@ def test_benchmark_questions_with_names_first_equal_values_and_few_words(spark):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
-def test_pseudonyms_keep_format_and_links(spark):
-    # All values are made up; the card and account numbers only have valid check digits.
-    values = ["4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00", "2021-02-28", "31.12.1999", "10.0.255.7", "+1 (736) 555-2678", "078-05-1120", "ann.lee9@mail.example.com"]
-    plain = ["4111 1111 1111 1112", "2021-02-30", "10.0.256.7", "version 1.2.3", "1234567"]
-    docs = documents(spark, [f"a {v}, b {v}." for v in values] + plain + ODD)
-    found = by_id(docs.select("doc_id", pseudonyms.pseudonymize("text", KEY).alias("p")).select("doc_id", "p.*"), "text", "replaced")
-    for i, value in enumerate(values):
 def test_texts_with_vowel_signs_are_letters(spark):
     hindi = "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। (1948, 1)"
     tamil = "மனிதப் பிறிவியினர் சகலரும் சுதந்திரமாகவே பிறக்கின்றனர்; அவர்கள் மதிப்பிலும், உரிமைகளிலும் சமமானவர்கள். (1948, 1)"
@@ -118,6 +118,14 @@ def test_texts_with_vowel_signs_are_letters(spark):
     assert by_id(measured.select("doc_id", quality.rejected_by(letters).alias("rule")), "rule") == {0: None, 1: None, 2: "letters"}
 
 
+def test_pseudonyms_keep_format_and_links(spark):
+    # All values are made up; the card and account numbers only have valid check digits.
+    values = ["4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00", "2021-02-28", "31.12.1999", "10.0.255.7", "+1 (736) 555-2678", "078-05-1120", "ann.lee9@mail.example.com"]
+    values += ["1985-03-12T08:30:00Z", "1985/03/12", "212-555-0187", "1 212 555 0187", "030 1234567"]
+    plain = ["4111 1111 1111 1112", "2021-02-30", "10.0.256.7", "version 1.2.3", "1234567"]
+    docs = documents(spark, [f"a {v}, b {v}." for v in values] + plain + ODD)
+    found = by_id(docs.select("doc_id", pseudonyms.pseudonymize("text", KEY).alias("p")).select("doc_id", "p.*"), "text", "replaced")
+    for i, value in enumerate(values):
         text, count = found[i]
         first, second = re.fullmatch(r"a (.*), b (.*)\.", text).groups()
         assert (first, count) == (second, 2)
@@ -127,11 +135,14 @@ def test_texts_with_vowel_signs_are_letters(spark):
         assert pseudonyms.replace_values(text, KEY)[1] == 2  # the pseudonym is valid as well
     for i, text in enumerate(plain + ODD, len(values)):
         assert found[i] == (text, 0)
+    linked = [pseudonyms.replace_values(v, KEY)[0] for v in ("+1 212-555-0187", "1-212-555-0187", "212-555-0187", "(212) 555-0187")]
+    assert len({re.sub(r"\D", "", v)[-10:] for v in linked}) == 1
+    dates = [pseudonyms.replace_values(v, KEY)[0] for v in ("1985-03-12T08:30", "1985/03/12", "1985-03-12")]
+    assert {v[:10].replace("/", "-") for v in dates} == {dates[2]}
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 1000])
 def test_pseudonyms_are_a_permutation(size):
-    values += ["1985-03-12T08:30:00Z", "1985/03/12", "212-555-0187", "1 212 555 0187", "030 1234567"]
     new = [pseudonyms.pseudonym(v, size, KEY) for v in range(size)]
     assert sorted(new) == list(range(size))
     assert size == 1 or all(a != b for a, b in enumerate(new))
@@ -145,10 +156,6 @@ def near_copies():
 
 
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
-    linked = [pseudonyms.replace_values(v, KEY)[0] for v in ("+1 212-555-0187", "1-212-555-0187", "212-555-0187", "(212) 555-0187")]
-    assert len({re.sub(r"\D", "", v)[-10:] for v in linked}) == 1
-    dates = [pseudonyms.replace_values(v, KEY)[0] for v in ("1985-03-12T08:30", "1985/03/12", "1985-03-12")]
-    assert {v[:10].replace("/", "-") for v in dates} == {dates[2]}
     texts = near_copies()
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := re.findall(r"\w+", (t or "").lower())) else set() for t in texts]
     similar = [[j for j, b in enumerate(sets) if i != j and a and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
@@ -171,6 +178,26 @@ def test_near_duplicates_of_repeated_rows_and_none(spark):
     assert near_duplicates.link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c, d = (sentence(i, 100) for i in range(4))
+    rows = [(1, a, "x"), (1, a, "y"), (2, b, "x"), (2, c, "x"), (3, b, "x"), (None, d, "x"), (None, d, "x"), (None, a, "x"), (None, "", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, row string")
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = collections.Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    assert found == collections.Counter([(1, a), (2, b), (2, c), (None, d), (None, ""), (None, None)])
+
+
+def test_later_stages_reach_rows_without_id(spark):
+    item = sentence(7, 40)
+    docs = spark.createDataFrame([(None, item), (None, sentence(8)), (1, item), (1, sentence(9))], "doc_id int, text string")
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert {r["text"] for r in decontamination.without_benchmark_items(docs, items).collect()} == {sentence(8), sentence(9)}
+    # The password is made up for this test.
+    secret = spark.createDataFrame([(None, "password: 'Zx9Kq27LmPw4'", "a/b")], "doc_id int, text string, source string")
+    assert "Zx9Kq27LmPw4" not in secret_scan.mask_live_secrets(secret).first()["text"]
+
+
 def test_repeated_strings_match_brute_force(spark, monkeypatch):
     shared = sentence(9, 60)
     texts = [sentence(1) + shared + sentence(2), shared + sentence(3), "abcdefghijkl" * 40, sentence(4), "x" + shared[5:300] + "ü" * 300, sentence(5), sentence(5), *ODD]
@@ -208,26 +235,6 @@ def test_language_model_scores(spark):
     model = language_model.fit_language_model(learned, counts)
     tests = ["The cat sat on the old mat", "mat old the on sat cat The", "unseen words", *ODD]
     found = by_id(language_model.score_texts(documents(spark, tests), model, counts).drop("n_words"), "n_tokens", "n_known", "base_score", "score")
-def test_near_duplicates_are_dropped_by_row(spark):
-    a, b, c, d = (sentence(i, 100) for i in range(4))
-    rows = [(1, a, "x"), (1, a, "y"), (2, b, "x"), (2, c, "x"), (3, b, "x"), (None, d, "x"), (None, d, "x"), (None, a, "x"), (None, "", "x"), (None, None, "x")]
-    docs = spark.createDataFrame(rows, "doc_id int, text string, row string")
-    kept = near_duplicates.without_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    found = collections.Counter((r["doc_id"], r["text"]) for r in kept.collect())
-    assert found == collections.Counter([(1, a), (2, b), (2, c), (None, d), (None, ""), (None, None)])
-
-
-def test_later_stages_reach_rows_without_id(spark):
-    item = sentence(7, 40)
-    docs = spark.createDataFrame([(None, item), (None, sentence(8)), (1, item), (1, sentence(9))], "doc_id int, text string")
-    items = spark.createDataFrame([(1, item)], "item_id int, text string")
-    assert {r["text"] for r in decontamination.without_benchmark_items(docs, items).collect()} == {sentence(8), sentence(9)}
-    # The password is made up for this test.
-    secret = spark.createDataFrame([(None, "password: 'Zx9Kq27LmPw4'", "a/b")], "doc_id int, text string, source string")
-    assert "Zx9Kq27LmPw4" not in secret_scan.mask_live_secrets(secret).first()["text"]
-
-
     assert found[0][2] == pytest.approx(found[1][2])  # the same words
     assert found[0][3] > found[1][3]  # in a likelier order
     assert found[2][:2] == (3, 1)
@@ -270,6 +277,8 @@ def test_secrets_by_place_and_owner(spark):
 def test_token_ids_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["I'm don't ''s 'sing THEY'LL", "a<|endoftext|>b", "ΑΣ İstanbul é ½ ² 三十 🎉🎉'd", "हिन्दी \x1c\x85 ok", sentence(1), *ODD]
+    # A flag made of tag characters, a name with a variation selector, and rare ideographs.
+    texts += ["go \U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f!", "葛\U000e0100城市", "𠮷野家 𠮷a"]
     encoder = bpe.load_encoder(path)
     docs = documents(spark, texts).select("doc_id", bpe.encode_text(spark, encoder).alias("ids"))
     found = by_id(docs.select("doc_id", "ids", bpe.decode_ids(spark, encoder).alias("decoded")), "ids", "decoded")
@@ -278,5 +287,3 @@ def test_token_ids_equal_the_library(spark):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert hashlib.sha256(str(found[i][0]).encode()).digest() == hashlib.sha256(str(ids).encode()).digest()
         assert found[i][1] == library.decode(ids, skip_special_tokens=False)
-    # A flag made of tag characters, a name with a variation selector, and rare ideographs.
-    texts += ["go \U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f!", "葛\U000e0100城市", "𠮷野家 𠮷a"]
