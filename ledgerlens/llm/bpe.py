@@ -6,13 +6,16 @@ linked list, a priority queue holds the neighbours that can merge by the rank of
 and entries whose neighbours have changed since are skipped. Decoding joins vocabulary strings.
 """
 
+import hashlib
 import heapq
 import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import CODES, ROWS, Hashes, Slice, ranges, read_documents
+from ledgerlens.llm.texts import CODES, ROWS, Slice, map_rows, ranges, read_documents
 
 #: The rule by which vocabulary files of this kind cut texts into pieces.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Letters that belong to an apostrophe before them.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-#: Distinct pieces whose encoding a worker remembers.
-MEMO_PIECES = 1_000_000
+#: Distinct pieces after which a worker starts a new memory beside the last one; some 200 bytes each.
+MEMO_PIECES = 1 << 18
+#: Characters that a worker looks at together, unless one text alone is longer.
+SLICE_CHARACTERS = 1 << 20
 _SPACE, _LETTER, _SIGN, _NUMBER, _SPECIAL = range(5)
 _FIRST_SPECIAL = 0xD800  # surrogates stand for special tokens: no valid text has them
 
@@ -62,6 +67,27 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+class _Memo(dict):
+    """Number of each known piece; an unknown one is encoded on its first look-up.
+
+    Pieces that the memory before this one knew are taken over from there.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]], older: "_Memo | None" = None):
+        self.encode, self.older = encode, older
+        self.bounds, self.ids = array("q", [0]), array("i")
+
+    def __missing__(self, piece: str) -> int:
+        if self.older is not None and piece in self.older:
+            row = self.older[piece]
+            self.ids.extend(self.older.ids[self.older.bounds[row] : self.older.bounds[row + 1]])
+        else:
+            self.ids.extend(self.encode(piece))
+        row = self[piece] = len(self)
+        self.bounds.append(len(self.ids))
+        return row
+
+
 class BytePairEncoder:
     """Encodes with a ``tokenizers`` JSON file whose words end in a suffix."""
 
@@ -72,9 +98,8 @@ class BytePairEncoder:
         if steps != ["NFC", "Replace", "Lowercase"] or spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] != PATTERN:
             raise ValueError(f"{path} cuts texts by other rules than this encoder")
         vocab, self.suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        self.merges = {}
-        for rank, (a, b) in enumerate(spec["model"]["merges"]):
-            self.merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
+        self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
         letters = _byte_letters()
         self.inner = [vocab[c] for c in letters]
         self.last = [vocab[c + self.suffix] for c in letters]
@@ -85,42 +110,35 @@ class BytePairEncoder:
         self.strings = [""] * (max([*vocab.values(), *special.values()]) + 1)
         for text, i in [*vocab.items(), *special.items()]:
             self.strings[i] = text
-        self.forget()
-
-    def forget(self) -> None:
-        self.rows: dict[int, int] = {}
-        self.bounds = np.zeros(1 << 12, np.int64)
-        self.ids = np.zeros(1 << 14, np.int32)
+        self.memo = _Memo(self.encode_piece)
 
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one piece without white space."""
         if ord(piece[0]) in self.special:
             return [self.special[ord(piece[0])]]
         data = piece.encode()
-        symbols = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-        n = len(symbols)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < n:
-                pair = symbols[left], symbols[after[left]]
-                if (merge := self.merges.get(pair)) is not None:
-                    heapq.heappush(queue, (merge[0], left, pair, merge[1]))
-
-        for i in range(n - 1):
-            offer(i)
+        symbols = [self.inner[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
+        symbols.append(-1)  # merges with nothing
+        n = len(data)
+        before, after = list(range(-1, n)), list(range(1, n + 2))
+        ranks, merges = self.ranks, self.merges
+        # Rank first, then place: of equal merges, the leftmost goes first.
+        queue = [(ranks[pair] << 32) + i for i, pair in enumerate(pairwise(symbols)) if pair in ranks]
+        heapq.heapify(queue)
         while queue:
-            _, left, pair, merged = heapq.heappop(queue)
+            rank, left = divmod(heapq.heappop(queue), 1 << 32)
             right = after[left]
-            if right >= n or (symbols[left], symbols[right]) != pair:
-                continue
+            first, second, merged = merges[rank]
+            if symbols[left] != first or right > n or symbols[right] != second:
+                continue  # a neighbour has changed since
             symbols[left], symbols[right] = merged, -1
-            after[left] = after[right]
-            if after[left] < n:
-                before[after[left]] = left
-            offer(before[left])
-            offer(left)
+            right = after[left] = after[right]
+            before[right] = left
+            if (pair := (merged, symbols[right])) in ranks:
+                heapq.heappush(queue, (ranks[pair] << 32) + left)
+            if (left := before[left]) >= 0 and (pair := (symbols[left], merged)) in ranks:
+                heapq.heappush(queue, (ranks[pair] << 32) + left)
         return [s for s in symbols if s >= 0]
 
     def _normal(self, text: str | None) -> str:
@@ -151,29 +169,28 @@ class BytePairEncoder:
         start[mark[taken > 0] + 1] += taken[taken > 0]
         start, end = start[start < end], end[start < end]
 
-        distinct, first, which = np.unique(Hashes(codes).of(start, end), return_index=True, return_inverse=True)
-        if len(self.rows) + len(distinct) > MEMO_PIECES:
-            self.forget()
         whole = "\n".join(texts)
-        rows = np.empty(len(distinct), np.int64)
-        for i, (key, a, b) in enumerate(zip(distinct.tolist(), start[first].tolist(), end[first].tolist())):
-            row = self.rows.get(key)
-            rows[i] = self._add(key, whole[a:b]) if row is None else row
-        starts, counts = self.bounds[rows], self.bounds[rows + 1] - self.bounds[rows]
-        per_text = np.bincount(part.text_of(start), counts[which], len(texts)).astype(np.int64)
-        return self.ids[ranges(starts[which], counts[which])], per_text
-
-    def _add(self, key: int, piece: str) -> int:
-        row = self.rows[key] = len(self.rows)
-        ids = self.encode_piece(piece)
-        if row + 2 > len(self.bounds):
-            self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-        at = int(self.bounds[row])
-        while at + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[at : at + len(ids)] = ids
-        self.bounds[row + 1] = at + len(ids)
-        return row
+        if len(self.memo) > MEMO_PIECES:
+            self.memo.older = None
+            self.memo = _Memo(self.encode_piece, self.memo)
+        pieces = map(whole.__getitem__, map(slice, start.tolist(), end.tolist()))
+        rows = np.fromiter(map(self.memo.__getitem__, pieces), np.int64, len(start))
+        bounds = np.array(self.memo.bounds)
+        counts = bounds[rows + 1] - bounds[rows]
+        per_text = np.bincount(part.text_of(start), counts, len(texts)).astype(np.int64)
+        return np.array(self.memo.ids)[ranges(bounds[rows], counts)], per_text
+
+    def encode_all(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`encode` for slices of ``texts`` that keep memory bounded; none is left out."""
+        sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+        cuts, room = [0], SLICE_CHARACTERS
+        for i, size in enumerate(sizes.tolist()):
+            if i > cuts[-1] and (size > room or i - cuts[-1] == ROWS):
+                cuts.append(i)
+                room = SLICE_CHARACTERS
+            room -= size
+        for a, b in zip(cuts, [*cuts[1:], len(texts)]):
+            yield self.encode(texts[a:b].to_pylist())
 
 
 def load_encoder(path: str | None = None) -> BytePairEncoder:
@@ -188,17 +205,18 @@ def encode_text(spark: SparkSession, encoder: BytePairEncoder, text: str = "text
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            ids, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-            for at in range(0, len(batch), ROWS):
-                part, count = shared.value.encode(batch.slice(at, ROWS).to_pylist())
-                ids.append(part)
-                counts.append(count)
-            offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+            parts = [(np.empty(0, np.int32), np.empty(0, np.int64)), *shared.value.encode_all(batch)]
+            yield as_lists(*map(np.concatenate, zip(*parts)))
 
     return encode(F.col(text))
 
 
+def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists of these lengths."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def decode_ids(spark: SparkSession, encoder: BytePairEncoder, ids: str = "ids") -> Column:
     """Vocabulary strings of the column ``ids`` joined by blanks; null for null."""
     shared = spark.sparkContext.broadcast(encoder.strings)
@@ -218,15 +236,34 @@ def decode_ids(spark: SparkSession, encoder: BytePairEncoder, ids: str = "ids")
     return decode(F.col(ids))
 
 
+def digest_tokens(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
+    """Rows ``doc_id, n_tokens, ids_sha256, decoded_sha256`` for each row of ``docs``.
+
+    The digests are of the token ids as decimal numbers joined by blanks, and of the text that
+    they decode to. Both are made where the text is encoded, so neither ids nor decoded texts
+    leave the worker. Null and empty texts have no tokens and the digest of an empty string.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def start() -> Callable[[dict], dict]:
+        encoder = shared.value
+        spellings = [pa.array(map(str, range(len(encoder.strings)))), pa.array(encoder.strings, pa.string())]
+
+        def work(rows: dict) -> dict:
+            n_tokens, digests = [], ([], [])
+            for ids, counts in encoder.encode_all(pa.array(rows["text"], pa.string())):
+                n_tokens += counts.tolist()
+                for out, strings in zip(digests, spellings):
+                    joined = pc.binary_join(as_lists(strings.take(pa.array(ids)), counts), " ")
+                    out += [hashlib.sha256(text.as_buffer()).hexdigest() for text in joined]
+            return {"doc_id": rows["doc_id"], "n_tokens": n_tokens, "ids_sha256": digests[0], "decoded_sha256": digests[1]}
+
+        return work
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_rows(docs.select("doc_id", "text"), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count and the digests of its token ids and of their decoding."""
-    encoder = load_encoder()
-    docs = read_documents(spark, folder)
-    encoded = docs.select("doc_id", encode_text(spark, encoder).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_ids(spark, encoder).alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return digest_tokens(read_documents(spark, folder), load_encoder())
