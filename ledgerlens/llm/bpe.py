@@ -189,7 +189,7 @@ class BytePairEncoder:
                 cuts.append(i)
                 room = SLICE_CHARACTERS
             room -= size
-        for a, b in zip(cuts, [*cuts[1:], len(texts)]):
+        for a, b in zip(cuts, [*cuts[1:], len(texts)] if len(texts) else []):
             yield self.encode(texts[a:b].to_pylist())
 
 
