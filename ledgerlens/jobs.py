@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, balances, capacity, deliveries, flows, nodes
-from ledgerlens.sources import ingest
+from ledgerlens.plans import activity, balances, capacity, deliveries, double_bookings, flows, loyalty, nodes, projections, regions
+from ledgerlens.sources import audit, ingest
 from ledgerlens.sources.tables import scan_feed, scan_nodes, scan_regions, scan_transactions
 from ledgerlens.streaming import balances as stream
 
@@ -51,6 +51,10 @@ def merge_feed_into_ledger(spark: SparkSession, source: str) -> DataFrame:
     return ingest.merge_feed_into_ledger(spark, source)
 
 
+def audit_source_tables(spark: SparkSession, source: str) -> DataFrame:
+    return audit.audit_source_tables(spark, source)
+
+
 # Node allocation ----------------------------------------------------------------------------
 
 def distinct_node_count(spark: SparkSession, source: str) -> DataFrame:
@@ -293,6 +297,30 @@ def delivery_effect_by_month(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.delivery_effect_by_month(_ledger(spark, source), scan_feed(spark, source))
 
 
+def activity_by_region(spark: SparkSession, source: str) -> DataFrame:
+    return regions.activity_by_region(_ledger(spark, source), *_both(spark, source))
+
+
+def capacity_with_interest(spark: SparkSession, source: str) -> DataFrame:
+    return projections.capacity_with_interest(_ledger(spark, source))
+
+
+def capacity_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return projections.capacity_forecast(_ledger(spark, source), _nodes(spark, source))
+
+
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    return loyalty.customer_retention(_ledger(spark, source))
+
+
+def inactivity_risk(spark: SparkSession, source: str) -> DataFrame:
+    return loyalty.inactivity_risk(_ledger(spark, source))
+
+
+def possible_double_bookings(spark: SparkSession, source: str) -> DataFrame:
+    return double_bookings.possible_double_bookings(_ledger(spark, source))
+
+
 # Streaming ----------------------------------------------------------------------------------
 
 def streaming_balances(spark: SparkSession, source: str) -> DataFrame:

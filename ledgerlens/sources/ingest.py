@@ -41,23 +41,23 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
 def ingest_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the normalized ledger table ``customer_transactions``; repeated rows are kept."""
     return write_table(
-        spark, normalize_ledger(scan_transactions(spark, source)), "customer_transactions", target
+        spark, normalize_ledger(scan_transactions(spark, source, recheck=True)), "customer_transactions", target
     )
 
 
 def ingest_allocations(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the allocation table ``customer_nodes`` unchanged (dirty rows included)."""
-    return write_table(spark, scan_nodes(spark, source), "customer_nodes", target)
+    return write_table(spark, scan_nodes(spark, source, recheck=True), "customer_nodes", target)
 
 
 def ingest_regions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the region dimension ``regions`` unchanged."""
-    return write_table(spark, scan_regions(spark, source), "regions", target)
+    return write_table(spark, scan_regions(spark, source, recheck=True), "regions", target)
 
 
 def ingest_feed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the normalized delivery feed ``txn_feed`` without outright duplicate deliveries."""
-    return write_table(spark, normalize_feed(scan_feed(spark, source)), "txn_feed", target)
+    return write_table(spark, normalize_feed(scan_feed(spark, source, recheck=True)), "txn_feed", target)
 
 
 def merge_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
@@ -87,5 +87,5 @@ def merge_feed_into_ledger(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Write the merged ledger table ``customer_transactions`` from a source's ledger and feed."""
-    merged = merge_feed(scan_transactions(spark, source), scan_feed(spark, source))
+    merged = merge_feed(scan_transactions(spark, source, recheck=True), scan_feed(spark, source, recheck=True))
     return write_table(spark, merged, "customer_transactions", target)

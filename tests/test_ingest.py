@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.sources import ingest
+from ledgerlens.sources import ingest, tables
 from ledgerlens.sources.schemas import SchemaMismatch
-from ledgerlens.sources.tables import scan_feed, scan_transactions, shared_dir
+from ledgerlens.sources.tables import file_columns, scan_feed, scan_transactions, shared_dir
 from tests.conftest import data_dir
 
 ODD = data_dir("odd")
@@ -29,6 +29,42 @@ def test_wrong_schema_is_rejected(spark, tmp_path):
         ingest.normalize_ledger(scan_transactions(spark, extra))
 
 
+def through_spark_only(spark, path):
+    """The address of a local folder in a store that Spark opens and ``pyarrow`` does not."""
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bank.link./data", f"file://{path}")
+    return "viewfs://bank/data"
+
+
+def test_files_in_any_store_are_checked(spark, tmp_path):
+    good = scan_transactions(spark, ODD).coalesce(1)
+    path = str(tmp_path / "customer_transactions.parquet")
+    for _ in range(2):
+        good.write.mode("append").parquet(path)
+    store = through_spark_only(spark, tmp_path)
+    assert ingest.ingest_transactions(spark, store, target=str(tmp_path / "out")).count() == 2 * good.count()
+    good.drop("txn_amount").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="txn_amount"):
+        ingest.ingest_transactions(spark, store, target=str(tmp_path / "next"))
+
+
+def test_unreadable_footers_are_an_error(spark, tmp_path):
+    damaged = tmp_path / "damaged.parquet"
+    damaged.write_bytes(b"PAR1 made-up bytes without a footer")
+    with pytest.raises(Exception, match="damaged.parquet"):
+        file_columns(spark, [f"file://{damaged}"])
+
+
+def test_files_are_checked_once_a_session(spark, tmp_path, monkeypatch):
+    scan_transactions(spark, ODD).repartition(3).write.parquet(str(tmp_path / "customer_transactions.parquet"))
+    checked = []
+    monkeypatch.setattr(tables, "check_files", lambda *table: checked.append(table))
+    for _ in range(3):
+        scan_transactions(spark, str(tmp_path))
+    assert len(checked) == 1
+    ingest.ingest_transactions(spark, str(tmp_path), target=str(tmp_path / "out"))
+    assert len(checked) == 2
+
+
 @pytest.mark.parametrize("fault", ["retyped", "incomplete"])
 def test_one_wrong_file_among_good_ones_is_rejected(spark, tmp_path, fault):
     good = scan_transactions(spark, ODD).coalesce(1)
