@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, balances, capacity, deliveries, double_bookings, flows, loyalty, nodes, projections, regions
+from ledgerlens.plans import activity, balances, capacity, deliveries, double_bookings, flows, level_changes, loyalty, nodes, projections, regions, reported
 from ledgerlens.sources import audit, ingest
 from ledgerlens.sources.tables import scan_feed, scan_nodes, scan_regions, scan_transactions
 from ledgerlens.streaming import balances as stream
@@ -321,6 +321,14 @@ def possible_double_bookings(spark: SparkSession, source: str) -> DataFrame:
     return double_bookings.possible_double_bookings(_ledger(spark, source))
 
 
+def flow_level_change(spark: SparkSession, source: str) -> DataFrame:
+    return level_changes.flow_level_change(_ledger(spark, source))
+
+
+def balances_as_reported(spark: SparkSession, source: str) -> DataFrame:
+    return reported.balances_as_reported(_ledger(spark, source), scan_feed(spark, source))
+
+
 # Streaming ----------------------------------------------------------------------------------
 
 def streaming_balances(spark: SparkSession, source: str) -> DataFrame:
