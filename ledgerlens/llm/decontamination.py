@@ -19,6 +19,8 @@ from ledgerlens.llm.texts import DIGIT, OTHER, STOP, Hashes, Slice, map_rows, nu
 from ledgerlens.sources.tables import write_table
 
 WINDOW = 5
+#: Items of so few tokens have one window, which has to be there unchanged.
+SHORT = (3, 4)
 #: Share of an item's windows that a document has to contain.
 COVERAGE = 0.8
 #: Ordinary words that make a match with changed slots certain. With fewer, all of the item has to
@@ -79,12 +81,13 @@ def _windows(df: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataF
 
         def work(rows: dict) -> dict:
             readings, text = templates(Slice(rows["text"]), units)
-            parts = [found(rows[key], k, values, text) for k, values in enumerate(readings)]
+            parts = [found(rows[key], k, values, text, WINDOW) for k, values in enumerate(readings)]
+            parts += [found(rows[key], -width, readings[0], text, width) for width in SHORT]
             return {c: pa.concat_arrays([p[c] for p in parts]) for c in parts[0]}
 
-        def found(keys: list, reading: int, values: np.ndarray, text: np.ndarray) -> dict:
+        def found(keys: list, reading: int, values: np.ndarray, text: np.ndarray, width: int) -> dict:
             slot = values & np.uint64(3)
-            hashes, at = windows(np.where(slot == _WORD, values, slot), text, WINDOW)
+            hashes, at = windows(np.where((slot == _WORD) | (width < WINDOW), values, slot), text, width)
             of = text[at]
             first = np.searchsorted(of, of)
             count = np.searchsorted(of, of, side="right") - first
@@ -92,15 +95,15 @@ def _windows(df: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataF
                 bit = hashes & np.uint64(BITMAP_BITS - 1)
                 keep = np.flatnonzero((bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
             else:
-                keep = np.arange(len(at))
-            tokens = values[at[keep][:, None] + np.arange(WINDOW)].view(np.int64).ravel()
+                keep = np.flatnonzero((width == WINDOW) | (count == 1))
+            tokens = values[at[keep][:, None] + np.arange(width)].view(np.int64).ravel()
             return {
                 key: pa.array([keys[i] for i in of[keep]], key_type),
                 "reading": pa.array(np.full(len(keep), reading, np.int32)),
                 "pos": pa.array(keep - first[keep]),
                 "n": pa.array(count[keep]),
                 "hash": pa.array(hashes[keep].view(np.int64)),
-                "tokens": pa.ListArray.from_arrays(np.arange(len(keep) + 1, dtype=np.int32) * WINDOW, tokens),
+                "tokens": pa.ListArray.from_arrays(np.arange(len(keep) + 1, dtype=np.int32) * width, tokens),
             }
 
         return work
@@ -123,8 +126,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are
     ignored. ``coverage`` is the share of the item's windows found in order; ``copied`` is true
-    if that share is reached with unchanged numbers, names and units. Items of fewer than five
-    words, and null or empty texts, match nothing. Repeated rows give one pair.
+    if that share is reached with unchanged numbers, names and units. Items of three or four words
+    are found unchanged only. Those of one or two, which stand in ordinary texts by chance, and
+    null or empty texts match nothing. Repeated rows give one pair.
     """
     spark = docs.sparkSession
     items = write_table(spark, _windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id"), "benchmark_windows")

@@ -24,6 +24,9 @@ BASE = ("assign", "access", "hex")
 #: A value found with so many owners is a copied example.
 COPIED_OWNERS = 3
 MASK = "[secret]"
+#: A value after a word such as "token:" can be a secret if it mixes letters and digits or, inside
+#: it, small and capital letters; anything else is an ordinary word or number.
+MIXED = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z][A-Z].*[a-z][A-Z]"
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
 
@@ -74,8 +77,12 @@ def value_owners(scanned: DataFrame) -> DataFrame:
 
 
 def live_values(scanned: DataFrame) -> DataFrame:
-    """Rows ``doc_id, live``: each document's distinct values that fewer than three owners have."""
-    values = scanned.select("doc_id", F.explode(F.array_distinct("spans.value")).alias("value"))
+    """Rows ``doc_id, live``: each document's distinct values that look live.
+
+    Fewer than three owners have them, and those found only by the word before them are mixed.
+    """
+    likely = F.filter("spans", lambda s: (s["kind"] != "assign") | s["value"].rlike(MIXED))
+    values = scanned.select("doc_id", F.explode(F.array_distinct(likely["value"])).alias("value"))
     rare = value_owners(scanned).where(F.col("owners") < COPIED_OWNERS).select("value_hash")
     return values.join(rare, F.sha2("value", 256) == F.col("value_hash")).groupBy("doc_id").agg(F.collect_set("value").alias("live"))
 
