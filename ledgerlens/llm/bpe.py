@@ -23,16 +23,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import CODES, ROWS, Slice, map_rows, ranges, read_documents
+from ledgerlens.llm.texts import CODES, ROWS, Hashes, Slice, map_rows, ranges, read_documents
 
 #: The rule by which vocabulary files of this kind cut texts into pieces.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Letters that belong to an apostrophe before them.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct pieces after which a worker starts a new memory beside the last one; some 200 bytes each.
-MEMO_PIECES = 1 << 18
+MEMO_PIECES = 1 << 19
 #: Characters that a worker looks at together, unless one text alone is longer.
 SLICE_CHARACTERS = 1 << 20
+SLICE_TEXTS = 1024
+#: Pieces of so many characters are told apart by a cryptographic hash: for long ones, different
+#: pieces with one polynomial hash are easily made.
+LONG_PIECE = 256
 _SPACE, _LETTER, _SIGN, _NUMBER, _SPECIAL = range(5)
 _FIRST_SPECIAL = 0xD800  # surrogates stand for special tokens: no valid text has them
 
@@ -98,8 +102,10 @@ class BytePairEncoder:
         if steps != ["NFC", "Replace", "Lowercase"] or spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] != PATTERN:
             raise ValueError(f"{path} cuts texts by other rules than this encoder")
         vocab, self.suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]]
-        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
+        # A pair of ids is one number, which is quicker to look up than a tuple.
+        self.pairs = array("q", [(vocab[a] << 32) + vocab[b] for a, b in spec["model"]["merges"]])
+        self.merged = array("i", [vocab[a + b] for a, b in spec["model"]["merges"]])
+        self.ranks = {pair: rank for rank, pair in enumerate(self.pairs)}
         letters = _byte_letters()
         self.inner = [vocab[c] for c in letters]
         self.last = [vocab[c + self.suffix] for c in letters]
@@ -119,26 +125,28 @@ class BytePairEncoder:
         data = piece.encode()
         symbols = [self.inner[b] for b in data]
         symbols[-1] = self.last[data[-1]]
-        symbols.append(-1)  # merges with nothing
         n = len(data)
         before, after = list(range(-1, n)), list(range(1, n + 2))
-        ranks, merges = self.ranks, self.merges
+        rank_of, pairs = self.ranks.get, self.pairs
         # Rank first, then place: of equal merges, the leftmost goes first.
-        queue = [(ranks[pair] << 32) + i for i, pair in enumerate(pairwise(symbols)) if pair in ranks]
+        ranks = [rank_of((a << 32) + b) for a, b in pairwise(symbols)]
+        queue = [(rank << 32) + i for i, rank in enumerate(ranks) if rank is not None]
         heapq.heapify(queue)
+        symbols.append(-1)  # the end, which merges with nothing
         while queue:
-            rank, left = divmod(heapq.heappop(queue), 1 << 32)
+            entry = heapq.heappop(queue)
+            rank, left = entry >> 32, entry & 0xFFFFFFFF
             right = after[left]
-            first, second, merged = merges[rank]
-            if symbols[left] != first or right > n or symbols[right] != second:
+            if symbols[left] < 0 or right > n or (symbols[left] << 32) + symbols[right] != pairs[rank]:
                 continue  # a neighbour has changed since
-            symbols[left], symbols[right] = merged, -1
+            merged = symbols[left] = self.merged[rank]
+            symbols[right] = -1
             right = after[left] = after[right]
             before[right] = left
-            if (pair := (merged, symbols[right])) in ranks:
-                heapq.heappush(queue, (ranks[pair] << 32) + left)
-            if (left := before[left]) >= 0 and (pair := (symbols[left], merged)) in ranks:
-                heapq.heappush(queue, (ranks[pair] << 32) + left)
+            if right < n and (rank := rank_of((merged << 32) + symbols[right])) is not None:
+                heapq.heappush(queue, (rank << 32) + left)
+            if (left := before[left]) >= 0 and (rank := rank_of((symbols[left] << 32) + merged)) is not None:
+                heapq.heappush(queue, (rank << 32) + left)
         return [s for s in symbols if s >= 0]
 
     def _normal(self, text: str | None) -> str:
@@ -173,8 +181,13 @@ class BytePairEncoder:
         if len(self.memo) > MEMO_PIECES:
             self.memo.older = None
             self.memo = _Memo(self.encode_piece, self.memo)
-        pieces = map(whole.__getitem__, map(slice, start.tolist(), end.tolist()))
-        rows = np.fromiter(map(self.memo.__getitem__, pieces), np.int64, len(start))
+        keys = Hashes(codes).of(start, end)
+        for i in np.flatnonzero(end - start >= LONG_PIECE):
+            digest = hashlib.blake2b(codes[start[i] : end[i]].tobytes(), digest_size=8).digest()
+            keys[i] = int.from_bytes(digest)
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        pieces = map(whole.__getitem__, map(slice, start[first].tolist(), end[first].tolist()))
+        rows = np.fromiter(map(self.memo.__getitem__, pieces), np.int64, len(first))[which]
         bounds = np.array(self.memo.bounds)
         counts = bounds[rows + 1] - bounds[rows]
         per_text = np.bincount(part.text_of(start), counts, len(texts)).astype(np.int64)
@@ -185,7 +198,7 @@ class BytePairEncoder:
         sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
         cuts, room = [0], SLICE_CHARACTERS
         for i, size in enumerate(sizes.tolist()):
-            if i > cuts[-1] and (size > room or i - cuts[-1] == ROWS):
+            if i > cuts[-1] and (size > room or i - cuts[-1] == SLICE_TEXTS):
                 cuts.append(i)
                 room = SLICE_CHARACTERS
             room -= size
@@ -261,7 +274,7 @@ def digest_tokens(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
         return work
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+    return map_rows(docs.select("doc_id", "text"), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", start, SLICE_TEXTS)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
