@@ -106,9 +106,9 @@ class BytePairEncoder:
         self.pairs = array("q", [(vocab[a] << 32) + vocab[b] for a, b in spec["model"]["merges"]])
         self.merged = array("i", [vocab[a + b] for a, b in spec["model"]["merges"]])
         self.ranks = {pair: rank for rank, pair in enumerate(self.pairs)}
-        letters = _byte_letters()
-        self.inner = [vocab[c] for c in letters]
-        self.last = [vocab[c + self.suffix] for c in letters]
+        self.letters = _byte_letters()
+        self.inner = [vocab[c] for c in self.letters]
+        self.last = [vocab[c + self.suffix] for c in self.letters]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = dict(enumerate(special.values(), _FIRST_SPECIAL))
         self.marks = {text: f"\n{chr(c)}\n" for text, c in zip(special, self.special)}
@@ -206,9 +206,9 @@ class BytePairEncoder:
             yield self.encode(texts[a:b].to_pylist())
 
 
-def load_encoder(path: str | None = None) -> BytePairEncoder:
+def load_encoder(path: str | None = None, kind: type[BytePairEncoder] = BytePairEncoder) -> BytePairEncoder:
     """The encoder of a vocabulary file, by default the one in the folder ``TOKENIZER_DIR``."""
-    return BytePairEncoder(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return kind(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def encode_text(spark: SparkSession, encoder: BytePairEncoder, text: str = "text") -> Column:

@@ -43,9 +43,10 @@ def check(rows, want, length):
 def test_every_token_is_packed_once(spark, length, windows, partitions):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    texts = [*ODD, *(sentence(i, 1 + i * 7 % 300) for i in range(80))]
+    texts = [*ODD, "Grüße, 東京 a<|endoftext|>b \x01\x7f", *(sentence(i, 1 + i * 7 % 300) for i in range(80))]
     want = {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
-    packed = packing.pack(documents(spark, texts).repartition(partitions), bpe.load_encoder(path), length, windows)
+    encoder = bpe.load_encoder(path, packing.LibraryEncoder)
+    packed = packing.pack(documents(spark, texts).repartition(partitions), encoder, length, windows)
     rows = packed.collect()
     assert all(r.ids is not None for r in rows)
     check(rows, want, length)
