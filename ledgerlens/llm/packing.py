@@ -46,7 +46,7 @@ class LibraryEncoder(BytePairEncoder):
         if ord(piece[0]) in self.special:
             return super().encode_piece(piece)
         # The model takes each byte as the letter that stands for it in the vocabulary.
-        letters = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
+        letters = piece if piece.isascii() and piece.isprintable() else "".join(self.letters[b] for b in piece.encode())
         return [token.id for token in self.library.model.tokenize(letters)]
 
 
