@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, balances, capacity, deliveries, double_bookings, flows, level_changes, loyalty, nodes, projections, regions, reported
-from ledgerlens.sources import audit, ingest
+from ledgerlens.plans import activity, balances, capacity, deliveries, double_bookings, flows, level_changes, loyalty, nodes, projections, regions, reported, spending
+from ledgerlens.sources import audit, ingest, repair
 from ledgerlens.sources.tables import scan_feed, scan_nodes, scan_regions, scan_transactions
 from ledgerlens.streaming import balances as stream
 
@@ -55,6 +55,10 @@ def audit_source_tables(spark: SparkSession, source: str) -> DataFrame:
     return audit.audit_source_tables(spark, source)
 
 
+def repair_allocation_history(spark: SparkSession, source: str) -> DataFrame:
+    return repair.repair_allocation_history(spark, source)
+
+
 # Node allocation ----------------------------------------------------------------------------
 
 def distinct_node_count(spark: SparkSession, source: str) -> DataFrame:
@@ -321,6 +325,10 @@ def possible_double_bookings(spark: SparkSession, source: str) -> DataFrame:
     return double_bookings.possible_double_bookings(_ledger(spark, source))
 
 
+def unusual_spending(spark: SparkSession, source: str) -> DataFrame:
+    return spending.unusual_spending(_ledger(spark, source))
+
+
 def flow_level_change(spark: SparkSession, source: str) -> DataFrame:
     return level_changes.flow_level_change(_ledger(spark, source))
 
