@@ -10,7 +10,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -36,6 +36,37 @@ _RECORD = (
 )
 
 
+#: Spark's settings for addresses such as s3a://bucket/folder, and what ``pyarrow`` calls them.
+S3_SETTINGS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.endpoint": "endpoint_override",
+}
+
+
+def s3_options(settings: Callable[[str], str | None]) -> dict[str, str]:
+    """Arguments of ``pyarrow``'s S3 store from the session's own settings, looked up by name."""
+    options = {ours: value for name, ours in S3_SETTINGS.items() if (value := settings(name))}
+    scheme, found, host = options.get("endpoint_override", "").partition("://")
+    if found:
+        options |= {"endpoint_override": host, "scheme": scheme}
+    elif settings("fs.s3a.connection.ssl.enabled") == "false":
+        options["scheme"] = "http"
+    return options
+
+
+def open_store(address: str, s3: dict[str, str]) -> tuple[fs.FileSystem, str]:
+    """The store of an address as Spark writes it, and the path in there."""
+    scheme, _, path = address.partition("://")
+    if scheme not in ("s3a", "s3n"):
+        return fs.FileSystem.from_uri(address)
+    if not s3.keys() & {"region", "endpoint_override"}:
+        s3 = s3 | {"region": fs.resolve_s3_region(path.partition("/")[0])}
+    return fs.S3FileSystem(**s3), path
+
+
 def record_bytes(page_id: int, uri: str | None, payload: bytes, refers_to: int | None, when: str) -> bytes:
     """One record with its HTTP message; a revisit has the message's headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -62,11 +93,12 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     Of pages with equal content of at least 100 bytes, that with the smallest ``page_id`` is a
     response and the others revisit it; repeated rows of that page are responses too. Null
     content counts as empty. ``folder`` is a path or address that ``pyarrow`` can write to, by
-    default a new one in the session's shared folder. An attempt that fails leaves files that
+    default a new one in the session's shared folder; for ``s3a://`` the session's settings apply. An attempt that fails leaves files that
     the returned list doesn't name.
     """
     spark = pages.sparkSession
     folder = folder or new_location(spark, "archives")
+    s3 = s3_options(spark.sparkContext._jsc.hadoopConfiguration().get)
     when = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     keys = rows.where(F.octet_length("html") >= LEAST_SHARED_BYTES).select("page_id", F.sha2("html", 256).alias("digest"))
@@ -74,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     revisits = keys.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder, s3)
         store.create_dir(root)
         out, name, size = None, "", 0
         for batch in batches:
@@ -209,12 +241,13 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """
 
     schema = to_arrow_schema(_parse_datatype_string(_RECORD))
+    s3 = s3_options(archives.sparkSession.sparkContext._jsc.hadoopConfiguration().get)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 rows, held = [], 0
-                for row in salvage(_Archive(*fs.FileSystem.from_uri(path))):
+                for row in salvage(_Archive(*open_store(path, s3))):
                     row["path"] = path
                     held += len(row.get("payload") or b"") if payloads else 100
                     rows.append(row if payloads else row | {"payload": None})
