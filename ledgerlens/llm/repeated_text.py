@@ -253,9 +253,10 @@ def kept_bytes(text: Column, spans: Column) -> Column:
     gaps = F.zip_with(ends, F.concat(spans["start"], F.array(size)), lambda a, b: F.struct(a.alias("at"), (b - a).alias("n")))
 
     def cut(whole: Column) -> Column:
-        return F.aggregate(gaps, F.lit(b""), lambda kept, gap: F.concat(kept, F.substring(whole, gap["at"].cast("int") + 1, gap["n"].cast("int"))))
+        # Joined as hexadecimal text: appending bytes part by part would copy all before them.
+        return F.unhex(F.array_join(F.transform(gaps, lambda g: F.hex(F.substring(whole, g["at"].cast("int") + 1, g["n"].cast("int")))), ""))
 
-    return F.get(F.transform(F.array(data), cut), F.lit(0))
+    return F.when(F.size(spans) == 0, data).otherwise(F.get(F.transform(F.array(data), cut), F.lit(0)))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

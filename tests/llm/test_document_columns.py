@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_model, quality, repeated_text, secret_scan
 from tests.llm.helpers import ODD, documents, sentence
@@ -100,3 +101,13 @@ def test_word_counts_of_the_language_model(spark, folder):
         score = sum(math.log10((seen[t] + 1) / (total + distinct + 1)) for t in mine)
         want[i] = (held_out[i], len(mine), sum(seen[t] > 0 for t in mine), total, pytest.approx(score))
     assert rows(language_model.document_scores(spark, folder), "held_out", "n_tokens", "n_known", "train_tokens", "base_score") == want
+
+
+def test_text_with_many_removed_parts(spark):
+    text = "é0123456" * 400_000
+    size = len(text.encode())
+    spans = [(at, at + 4) for at in range(1, size - 4, 90)]
+    row = spark.createDataFrame([(text, spans)], "text string, spans array<struct<start:bigint,end:bigint>>")
+    kept = row.select(repeated_text.kept_bytes(F.col("text"), F.col("spans")).alias("kept")).first()["kept"]
+    data = text.encode()
+    assert kept == data[:1] + b"".join(data[end:start] for (_, end), (start, _) in zip(spans, [*spans[1:], (size, 0)]))
