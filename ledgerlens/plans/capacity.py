@@ -23,6 +23,7 @@ from ledgerlens.operators.calendar import (
     one_month,
 )
 from ledgerlens.operators.ledger import ordered_peaks, prepare
+from ledgerlens.operators.partitions import spread
 
 _UPTO = (Window.unboundedPreceding, Window.currentRow)
 
@@ -101,31 +102,33 @@ def trailing_mean_balance(txns: DataFrame, days: int = 30) -> DataFrame:
     """For each customer-day from their first dated row to the end of the ledger's last month,
     the sum of the last ``days`` end-of-day balances (that day included, earlier days 0) / days.
 
-    The trailing sum is ``P(d) - P(d - days)`` for the running total ``P`` of daily balances.
-    ``P`` is known in closed form inside each constant balance segment (the total before the
-    segment plus ``balance x days into it``), so the dense days need only an O(1) ``lag``.
+    A day's flow raises the trailing sum by that flow on each day from its own on, and stops
+    doing so ``days`` days later. Between two such changes the sum is a straight line given by two
+    running totals, so only the changes are sorted; the dense days are expanded last.
     """
     dated = _dated(txns)
-    seg = _segments(dated, F.last_day(last_date(dated)))
-    w = Window.partitionBy("customer_id").orderBy("seg_start")
-    seg_total = F.col("balance") * (F.datediff("seg_end", "seg_start") + 1)
-    before = F.coalesce(F.sum(seg_total).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    daily = seg.withColumn("before", before).select(
+    end_of_ledger = F.last_day(last_date(dated))
+    flows = dated.groupBy("customer_id", "txn_date").agg(F.coalesce(F.sum("signed"), F.lit(0)).alias("flow"))
+    starts = F.struct(F.col("txn_date").alias("day"), F.col("flow").alias("change"))
+    stops = F.struct(F.date_add("txn_date", days).alias("day"), (-F.col("flow")).alias("change"))
+    changes = spread(flows, "customer_id").select("customer_id", F.inline(F.array(starts, stops)))
+    changes = changes.where(F.col("day") <= end_of_ledger)
+    w = Window.partitionBy("customer_id").orderBy("day")
+    upto = w.rowsBetween(*_UPTO)
+    lines = changes.select(
         "customer_id",
-        "seg_start",
-        "balance",
-        "before",
-        F.explode(F.sequence("seg_start", "seg_end")).alias("balance_date"),
+        "day",
+        F.coalesce(F.date_sub(F.lead("day").over(w), 1), end_of_ledger).alias("until"),
+        F.sum("change").over(upto).alias("slope"),
+        F.sum(F.col("change") * (F.datediff(end_of_ledger, "day") + 1)).over(upto).alias("at_end"),
+    )
+    # Of several changes on one day, the last has the totals of all.
+    daily = lines.where(F.col("day") <= F.col("until")).select(
+        "customer_id", "slope", "at_end", F.explode(F.sequence("day", "until")).alias("balance_date")
     )
-    total = F.col("before") + F.col("balance") * (F.datediff("balance_date", "seg_start") + 1)
-    daily = daily.select("customer_id", "balance_date", total.alias("p"))
-    # Days are consecutive from the customer's first row, so ``days`` rows back is ``days`` days
-    # back; before the first row the running total is 0.
-    ago = F.lag("p", days, 0).over(Window.partitionBy("customer_id").orderBy("balance_date"))
+    total = F.col("at_end") - F.col("slope") * F.datediff(end_of_ledger, "balance_date")
     return daily.select(
-        "customer_id",
-        "balance_date",
-        ((F.col("p") - ago).cast("double") / F.lit(days)).alias("avg_balance"),
+        "customer_id", "balance_date", (total.cast("double") / F.lit(days)).alias("avg_balance")
     )
 
 

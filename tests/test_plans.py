@@ -53,3 +53,9 @@ def test_occupancy_never_expands_intervals_per_customer(spark):
     text = plan(jobs.node_occupancy_by_day(spark, data_dir("sf0.001")))
     assert "inline(array(struct(day, start_date" in text
     assert text.count("sequence(") == 1
+
+
+def test_trailing_means_are_expanded_after_sorting(spark):
+    # Only the days with changes are sorted; the plan prints the last step first.
+    text = plan(jobs.trailing_mean_balance(spark, data_dir("sf0.001")))
+    assert text.index("sequence(") < text.index("Sort")
