@@ -90,7 +90,7 @@ def _segments(dated: DataFrame, end_of_ledger: Column) -> DataFrame:
         F.sum("signed").alias("flow")
     )
     w = Window.partitionBy("customer_id").orderBy("seg_start")
-    return days.select(
+    return spread(days, "customer_id").select(
         "customer_id",
         "seg_start",
         F.coalesce(F.date_sub(F.lead("seg_start").over(w), 1), end_of_ledger).alias("seg_end"),

@@ -59,3 +59,10 @@ def test_trailing_means_are_expanded_after_sorting(spark):
     # Only the days with changes are sorted; the plan prints the last step first.
     text = plan(jobs.trailing_mean_balance(spark, data_dir("sf0.001")))
     assert text.index("sequence(") < text.index("Sort")
+
+
+@pytest.mark.parametrize("name", ["capacity_by_trailing_mean"])
+def test_windows_keep_their_partitions(spark, name):
+    # Adaptive execution would merge them into one a core, which then grow with the table.
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in text
