@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import calendar_columns, normalized_type, signed_amount
+from ledgerlens.operators.partitions import spread
 
 ROW_COLUMNS = ["txn_id", "customer_id", "txn_date", "txn_type", "txn_amount"]
 
@@ -57,7 +58,7 @@ def customer_days(ledger: DataFrame, *extra: Column) -> DataFrame:
     non-NULL signed amounts and ``day_rows`` the number of rows. ``txn_date`` is restored, NULL
     for the undated day, so windows ordered by it put that day first.
     """
-    return (
+    days = (
         with_day_keys(ledger)
         .groupBy(*DAY_KEYS)
         .agg(
@@ -66,8 +67,8 @@ def customer_days(ledger: DataFrame, *extra: Column) -> DataFrame:
             F.count(F.lit(1)).alias("day_rows"),
             *extra,
         )
-        .withColumn("txn_date", F.when(~F.col("undated"), F.col("day_key")))
     )
+    return days.withColumn("txn_date", F.when(~F.col("undated"), F.col("day_key")))
 
 
 def running(order: str | Column = "txn_date", *partition: str) -> Window:
@@ -125,7 +126,7 @@ def chunk_offsets(chunks: DataFrame, *group: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     zero = F.lit(0)
-    return dated.withColumns(
+    return spread(dated, "customer_id", *group).withColumns(
         {
             "prev_sum": F.coalesce(F.sum("c_sum").over(earlier), zero),
             "prev_n": F.coalesce(F.sum("c_n").over(earlier), zero),
@@ -179,7 +180,7 @@ def ordered_peaks(ledger: DataFrame, *group: str, chunk_ids: int = CHUNK_IDS) ->
     prefix within the range (over all rows, and over rows where something non-NULL was summed),
     then adds the totals of what precedes the range. One row per customer and group.
     """
-    prefixes = with_chunk_keys(ledger, chunk_ids).select(
+    prefixes = spread(with_chunk_keys(ledger, chunk_ids), *CHUNK_KEYS).select(
         *CHUNK_KEYS, "signed", F.sum("signed").over(_in_range()).alias("in_sum")
     )
     chunks = prefixes.groupBy(*CHUNK_KEYS).agg(
