@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.partitions import spread
+
 # The end_date that marks an allocation that is still open.
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -207,7 +209,7 @@ def node_stays(nodes: DataFrame) -> DataFrame:
     cols = ["start_date", "end_date", "region_id", "node_id"]
     by_start = Window.partitionBy("customer_id").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
     before = F.lag(F.struct(*cols)).over(by_start)
-    rows = nodes.where(F.col("start_date").isNotNull()).withColumn("before", before)
+    rows = spread(nodes.where(F.col("start_date").isNotNull()), "customer_id").withColumn("before", before)
     repeated = F.struct(*cols).eqNullSafe(F.col("before"))
     same_place = (F.col("region_id") == F.col("before.region_id")) & (F.col("node_id") == F.col("before.node_id"))
     moved = F.when(repeated | same_place, 0).otherwise(1)
