@@ -68,7 +68,7 @@ def customer_days(ledger: DataFrame, *extra: Column) -> DataFrame:
             *extra,
         )
     )
-    return days.withColumn("txn_date", F.when(~F.col("undated"), F.col("day_key")))
+    return spread(days, "customer_id").withColumn("txn_date", F.when(~F.col("undated"), F.col("day_key")))
 
 
 def running(order: str | Column = "txn_date", *partition: str) -> Window:

@@ -61,7 +61,7 @@ def test_trailing_means_are_expanded_after_sorting(spark):
     assert text.index("sequence(") < text.index("Sort")
 
 
-@pytest.mark.parametrize("name", ["capacity_by_trailing_mean", "overdraft_days", "capacity_by_monthly_peak", "capacity_by_monthly_peak_by_year", "mean_node_stay_days"])
+@pytest.mark.parametrize("name", ["capacity_by_trailing_mean", "overdraft_days", "capacity_by_monthly_peak", "capacity_by_monthly_peak_by_year", "mean_node_stay_days", "monthly_balance_stats_by_year"])
 def test_windows_keep_their_partitions(spark, name):
     # Adaptive execution would merge them into one a core, which then grow with the table.
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
