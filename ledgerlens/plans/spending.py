@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ledger import prepare
+from ledgerlens.operators.partitions import spread
 from ledgerlens.sources.tables import write_table
 
 #: Amounts are narrowed down by this many bits at a time, that is to one of 16 ranges.
@@ -53,10 +54,13 @@ def unusual_spending(txns: DataFrame, factor: float = 10, min_history: int = 10)
 
     earlier = Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
     days = daily.groupBy(*_DAY).agg(F.sum("n").alias("n"), F.min("txn_amount").alias("least"), F.max("txn_amount").alias("most"))
-    days = days.select(*_DAY, "most", F.sum("n").over(earlier).alias("history"), F.min("least").over(earlier).alias("least"))
+    days = spread(days, "customer_id").select(*_DAY, "most", F.sum("n").over(earlier).alias("history"), F.min("least").over(earlier).alias("least"))
     # A median is never below the least amount, so most days need none.
     days = days.where((F.col("history") >= max(1, min_history)) & (F.col("most") > F.col("least") * factor))
     middle = F.array(F.expr("(history + 1) div 2"), F.expr("history div 2 + 1"))
-    usual = amounts_by_rank(daily, days.select(*_DAY, F.explode(middle).alias("rank")))
+    ranks = write_table(spark, days.select(*_DAY, F.explode(middle).alias("rank")), "spending_ranks")
+    # Few customers have such days; the amounts of the others are not counted again and again.
+    asked = daily.join(ranks.select("customer_id").distinct(), "customer_id", "left_semi")
+    usual = amounts_by_rank(write_table(spark, asked, "asked_spending"), ranks)
     usual = usual.groupBy(*_DAY).agg(F.avg("amount").alias("usual_amount"))
     return spent.join(usual, _DAY).where(F.col("txn_amount") > F.col("usual_amount") * factor).select("txn_id", *_DAY, "txn_amount", "usual_amount")

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import statistics
 
+from ledgerlens.plans import spending
 from ledgerlens.plans.spending import unusual_spending
 from ledgerlens.sources.repair import close_allocations, judge_allocations, repair_allocation_history
 from ledgerlens.sources.tables import scan_nodes
@@ -89,3 +90,14 @@ def test_medians_equal_brute_force(spark):
         if len(history) >= 4 and amount > 3 * statistics.median(history):
             want.append((i, customer, D.fromisoformat(day), amount, float(statistics.median(history))))
     assert want and rows(unusual_spending(ledger(spark, made), 3, 4)) == sorted(want, key=repr)
+
+
+def test_medians_count_only_customers_with_large_amounts(spark, monkeypatch):
+    # Made-up purchases: customer 1 ends with a large one, customer 2 never has one.
+    day = dt.date(2020, 1, 1)
+    bought = [(100 * c + i, c, day + dt.timedelta(i), "purchase", 900 if (c, i) == (1, 10) else 5) for c in (1, 2) for i in range(11)]
+    counted, by_rank = [], spending.amounts_by_rank
+    monkeypatch.setattr(spending, "amounts_by_rank", lambda daily, ranks: counted.append(daily) or by_rank(daily, ranks))
+    txns = spark.createDataFrame(bought, "txn_id bigint, customer_id bigint, txn_date date, txn_type string, txn_amount bigint")
+    assert [(r.txn_id, r.usual_amount) for r in unusual_spending(txns).collect()] == [(110, 5.0)]
+    assert {r.customer_id for r in counted[0].collect()} == {1}
