@@ -32,6 +32,17 @@ def _dated(txns: DataFrame, rule: str = "strict") -> DataFrame:
     return prepare(txns, rule).where(F.col("txn_date").isNotNull())
 
 
+def _day_flows(dated: DataFrame) -> DataFrame:
+    """Each customer's ``flow`` on each of their dated days, dealt by customer for a window.
+
+    Rows are dealt by customer and day before they are summed: a sum over the files' own partitions
+    would keep nearly every row of a file in memory, since most customers have few rows a day.
+    """
+    rows = spread(dated, "customer_id", "txn_date")
+    days = rows.groupBy("customer_id", "txn_date").agg(F.sum("signed").alias("flow"))
+    return spread(days, "customer_id")
+
+
 def _floored_deltas(sparse: DataFrame, key: str) -> DataFrame:
     """Change of each customer's floored balance at each of their sparse ``key`` rows.
 
@@ -71,9 +82,7 @@ def capacity_by_previous_close(txns: DataFrame) -> DataFrame:
 def capacity_realtime(txns: DataFrame) -> DataFrame:
     """Per ledger month, the highest daily total of floored end-of-day balances."""
     dated = _dated(txns)
-    days = dated.groupBy("customer_id", F.col("txn_date").alias("day")).agg(
-        F.sum("signed").alias("flow")
-    )
+    days = _day_flows(dated).withColumnRenamed("txn_date", "day")
     totals = _along(ledger_days(dated), _floored_deltas(days, "day"), "day")
     return totals.groupBy(F.last_day("day").alias("month_end")).agg(
         F.max("total").cast("bigint").alias("capacity")
@@ -86,11 +95,9 @@ def _segments(dated: DataFrame, end_of_ledger: Column) -> DataFrame:
     One row per dated customer-day; a segment lasts until the day before the customer's next
     active day, the last one until the end of the ledger's last month.
     """
-    days = dated.groupBy("customer_id", F.col("txn_date").alias("seg_start")).agg(
-        F.sum("signed").alias("flow")
-    )
+    days = _day_flows(dated).withColumnRenamed("txn_date", "seg_start")
     w = Window.partitionBy("customer_id").orderBy("seg_start")
-    return spread(days, "customer_id").select(
+    return days.select(
         "customer_id",
         "seg_start",
         F.coalesce(F.date_sub(F.lead("seg_start").over(w), 1), end_of_ledger).alias("seg_end"),
@@ -108,10 +115,10 @@ def trailing_mean_balance(txns: DataFrame, days: int = 30) -> DataFrame:
     """
     dated = _dated(txns)
     end_of_ledger = F.last_day(last_date(dated))
-    flows = dated.groupBy("customer_id", "txn_date").agg(F.coalesce(F.sum("signed"), F.lit(0)).alias("flow"))
+    flows = _day_flows(dated).withColumn("flow", F.coalesce("flow", F.lit(0)))
     starts = F.struct(F.col("txn_date").alias("day"), F.col("flow").alias("change"))
     stops = F.struct(F.date_add("txn_date", days).alias("day"), (-F.col("flow")).alias("change"))
-    changes = spread(flows, "customer_id").select("customer_id", F.inline(F.array(starts, stops)))
+    changes = flows.select("customer_id", F.inline(F.array(starts, stops)))
     changes = changes.where(F.col("day") <= end_of_ledger)
     w = Window.partitionBy("customer_id").orderBy("day")
     upto = w.rowsBetween(*_UPTO)

@@ -66,3 +66,11 @@ def test_windows_keep_their_partitions(spark, name):
     # Adaptive execution would merge them into one a core, which then grow with the table.
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "REPARTITION_BY_NUM" in text
+
+
+@pytest.mark.parametrize("name", ["overdraft_days", "trailing_mean_balance"])
+def test_customer_days_are_summed_in_their_own_partitions(spark, name):
+    # An exchange that Spark adds for a sum follows a partial sum, which holds most rows of a file.
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    dealt = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)
