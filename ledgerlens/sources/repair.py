@@ -7,47 +7,64 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.partitions import spread
 from ledgerlens.sources.tables import Source, scan_nodes, write_table
 
 #: The end date of an allocation that still holds.
 OPEN_END = dt.date(9999, 12, 31)
 
 
+def _missing_starts(nodes: DataFrame) -> DataFrame:
+    """The allocations with an end date only, and as ``start`` the day after the customer's latest earlier end.
+
+    Only the ends of customers with such an allocation are compared. A window holds each end date once,
+    so no more rows than there are days.
+    """
+    missing = nodes.where("start_date IS NULL AND end_date IS NOT NULL")
+    ends = nodes.where("end_date IS NOT NULL").select("customer_id", "end_date")
+    ends = spread(ends.join(missing.select("customer_id"), "customer_id", "left_semi"), "customer_id", "end_date").distinct()
+    before = F.lag("end_date").over(Window.partitionBy("customer_id").orderBy("end_date"))
+    starts = ends.withColumn("start", F.date_add(before, 1))
+    return missing.join(starts, ["customer_id", "end_date"], "left").select(*nodes.columns, "start")
+
+
 def judge_allocations(nodes: DataFrame) -> DataFrame:
     """The distinct allocations with a ``start``, the missing ones filled in, and a ``fault``.
 
     A missing start is the day after the customer's latest end before the row's own end. Faults
     are ``no_dates``, ``ends_before_start``, ``unknown_start`` where there is no such end, and
     ``same_start`` where another allocation of that start is kept: the one that ends last, then
-    that with the largest region and node. Sound rows have none.
+    that with the largest region and node. Sound rows have none. No row without a customer is kept.
+
+    Rows are dealt once, by customer and start, which brings together copies and rivals. One sort then
+    serves both; ``distinct`` would keep the rows in memory beside it.
     """
-    rows = nodes.distinct()
-    ends = nodes.where("end_date IS NOT NULL").select("customer_id", "end_date").distinct()
-    ends = ends.withColumn("before", F.lag("end_date").over(Window.partitionBy("customer_id").orderBy("end_date")))
-    rows = rows.join(ends, ["customer_id", "end_date"], "left").withColumns(
-        {
-            "start": F.coalesce("start_date", F.date_add("before", 1)),
-            "fault": F.when(F.col("start_date").isNull() & F.col("end_date").isNull(), "no_dates")
-            .when(F.col("end_date") < F.col("start_date"), "ends_before_start")
-            .when(F.col("start_date").isNull() & F.col("before").isNull(), "unknown_start"),
-        }
+    dated = nodes.where("start_date IS NOT NULL OR end_date IS NULL").withColumn("start", F.col("start_date"))
+    rows = spread(dated.unionByName(_missing_starts(nodes)), "customer_id", "start")
+    copies = Window.partitionBy("customer_id", "start", "start_date", "end_date", "region_id", "node_id").orderBy("node_id")
+    rows = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    fault = (
+        F.when(F.col("start_date").isNull() & F.col("end_date").isNull(), "no_dates")
+        .when(F.col("end_date") < F.col("start_date"), "ends_before_start")
+        .when(F.col("start").isNull(), "unknown_start")
     )
     place = F.struct("end_date", "region_id", "node_id")
-    kept = rows.where("fault IS NULL").groupBy("customer_id", "start").agg(F.max(place).alias("kept"))
-    beaten = F.col("fault").isNull() & ~place.eqNullSafe(F.col("kept"))
-    rows = rows.join(kept, ["customer_id", "start"], "left").withColumn("fault", F.when(beaten, "same_start").otherwise(F.col("fault")))
-    return rows.select(*nodes.columns, "start", "fault")
+    kept = F.max(F.when(fault.isNull(), place)).over(Window.partitionBy("customer_id", "start"))
+    beaten = F.col("customer_id").isNull() | ~place.eqNullSafe(kept)
+    return rows.select(*nodes.columns, "start", F.coalesce(fault, F.when(beaten, "same_start")).alias("fault"))
 
 
 def close_allocations(judged: DataFrame) -> DataFrame:
     """The sound allocations, each ended before the customer's next one starts.
 
-    One row per customer and start is left, so a window holds no more rows than there are days.
+    Sound rows of one customer and start are alike, and one of them is left. There are at most two, one
+    of them with a start that was missing, so a window holds no more than two rows a day.
     """
-    sound = judged.where("fault IS NULL").select("customer_id", "region_id", "node_id", F.col("start").alias("start_date"), "end_date").distinct()
+    sound = judged.where("fault IS NULL").select("customer_id", "region_id", "node_id", F.col("start").alias("start_date"), "end_date")
     following = F.lead("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
+    last = sound.withColumn("following", following).where("following IS NULL OR following > start_date")
     # ``least`` skips NULLs: a missing end, or no next allocation.
-    return sound.withColumn("end_date", F.coalesce(F.least("end_date", F.date_sub(following, 1)), F.lit(OPEN_END))).select(
+    return last.withColumn("end_date", F.coalesce(F.least("end_date", F.date_sub("following", 1)), F.lit(OPEN_END))).select(
         "customer_id", "region_id", "node_id", "start_date", "end_date"
     )
 
