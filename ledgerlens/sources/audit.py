audit_source_tables: deal the allocations once to find copies and overlaps

Symptom: The audit wrote 604 MB to shuffles and read as much for 110 MB of tables; at that rate 30 GB need 5.3 times their size on disk.
Evidence: The plan dealt all allocations twice to count copies, then by start day, by customer, and back twice for a join; ledger rows were dealt with an empty column of delivery times.
Fix: One exchange by customer and start day serves copies, starts and the join; only starts where allocations meet are joined back, and the empty column is added after the exchange.
Effect: at 1 GB of input CPU 954 -> 841 s, shuffle 6.20 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.17 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 738 -> 705 MB; at 6 GB of input CPU 4110 -> 3328 s, shuffle 37.40 -> 20.63 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 6.99 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 892 -> 843 s, shuffle 5.59 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.16 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -1,6 +1,7 @@
 """Audit of the source tables: find faulty rows, count them by fault and set them aside.
 
-Identical rows are counted together first, so a row delivered many times costs no more than one.
+Identical transactions are counted together before they are dealt, so one delivered many times costs no
+more than one. Allocations are dealt once, by customer and start day, for their copies and overlaps.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import normalized_type
 from ledgerlens.functions.columns import KNOWN_TYPES
+from ledgerlens.operators.partitions import spread
 from ledgerlens.sources.tables import Source, scan_feed, scan_nodes, scan_regions, scan_transactions, write_table
 
 TRANSACTION_FAULTS = ("missing_date", "missing_amount", "unknown_type", "negative_amount", "repeated")
@@ -41,30 +43,51 @@ def faulty_transactions(txns: DataFrame, name: str) -> DataFrame:
         "unknown_type": kind.isNull() | ~kind.isin(*KNOWN_TYPES),
         "negative_amount": F.col("txn_amount") < 0,
     }
+    rows = _distinct_rows(txns)
     if "received_at" not in txns.columns:
-        txns = txns.withColumn("received_at", F.lit(None).cast("timestamp"))
-    return _faulty(_distinct_rows(txns), name, conditions)
+        rows = rows.withColumn("received_at", F.lit(None).cast("timestamp"))
+    return _faulty(rows, name, conditions)
 
 
-def faulty_allocations(nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Distinct faulty rows of the allocation history.
+def _overlaps(nodes: DataFrame) -> DataFrame:
+    """The distinct rows of known customers with their ``copies`` and whether each one ``overlaps`` another.
 
     Whether a row shares a day with another of its customer follows from the latest end among
     earlier starts and from the next start. Both are found on one row per customer and start
-    day, so no rows are paired and no customer's rows have to fit into one task.
+    day, so no rows are paired and no customer's rows have to fit into one task. Only starts where
+    rows meet are joined back.
     """
-    rows = _distinct_rows(nodes)
+    rows = spread(nodes.where("customer_id IS NOT NULL"), "customer_id", "start_date")
+    same_row = Window.partitionBy("customer_id", "start_date", "end_date", "region_id", "node_id")
+    rows = rows.withColumn("copy", F.row_number().over(same_row.orderBy("node_id"))).withColumn("copies", F.count("*").over(same_row)).where("copy = 1").drop("copy")
     holds = F.col("start_date") <= F.col("end_date")
-    starts = rows.where(holds).groupBy("customer_id", "start_date").agg(F.max("end_date").alias("reach"), F.count("*").alias("n"))
+    # No row is filtered out before the windows, so that both sides of the join read one exchange.
+    same_start = Window.partitionBy("customer_id", "start_date")
+    starts = rows.select(
+        "customer_id",
+        "start_date",
+        F.row_number().over(same_start.orderBy("end_date", "region_id", "node_id")).alias("place"),
+        F.max(F.when(holds, F.col("end_date"))).over(same_start).alias("reach"),
+        (F.count_if(holds).over(same_start) > 1).alias("shared"),
+    ).where("place = 1 AND reach IS NOT NULL")
     w = Window.partitionBy("customer_id").orderBy("start_date")
+    reached = F.max("reach").over(w.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("start_date")
     starts = starts.select(
         "customer_id",
         "start_date",
-        (F.coalesce(F.max("reach").over(w.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("start_date"), F.lit(False)) | (F.col("n") > 1)).alias("met"),
+        "reach",
+        (F.col("shared") | F.coalesce(reached, F.lit(False))).alias("met"),
         F.lead("start_date").over(w).alias("next_start"),
     )
+    meeting = starts.where("met OR next_start <= reach").drop("reach")
     met = F.coalesce(F.col("met"), F.lit(False)) | F.coalesce(F.col("next_start") <= F.col("end_date"), F.lit(False))
-    rows = rows.join(starts, ["customer_id", "start_date"], "left").withColumn("overlaps", holds & met).drop("met", "next_start")
+    return rows.join(meeting, ["customer_id", "start_date"], "left").select(*nodes.columns, "copies", (holds & met).alias("overlaps"))
+
+
+def faulty_allocations(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Distinct faulty rows of the allocation history."""
+    unowned = _distinct_rows(nodes.where("customer_id IS NULL")).withColumn("overlaps", F.lit(False))
+    rows = _overlaps(nodes).unionByName(unowned)
     known = regions.select("region_id").distinct().withColumn("region_known", F.lit(True))
     rows = rows.join(known, "region_id", "left").select(*nodes.columns, "copies", "overlaps", "region_known")
     missing = F.lit(False)
